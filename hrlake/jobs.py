@@ -10,10 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hrlake.model import DEFAULT_AS_OF
+from hrlake.operators import build, numbering, quality, stats
 from hrlake.operators import features as feat
 from hrlake.operators import reports as rep
-from hrlake.operators import stats
-from hrlake.sources.tables import HR
+from hrlake.session import fresh_location
+from hrlake.sources.extract import load_hr_extract
+from hrlake.sources import snapshot
+from hrlake.sources.snapshot import append_table, write_table
+from hrlake.sources.tables import HR, read_extract
 
 
 def _hr(spark: SparkSession, root: str) -> HR:
@@ -175,3 +179,141 @@ def approx_income_quartiles_by_department(spark: SparkSession, root: str) -> Dat
         rep._departments(hr), "department_id"
     )
     return stats.approx_quartiles_by_group(staff, "department_name", "monthly_income")
+
+
+# Building the database from the extract ------------------------------------------
+
+
+def _valid_extract(spark: SparkSession, root: str) -> DataFrame:
+    return load_hr_extract(read_extract(spark, root))[0]
+
+
+def load_hr_extract_job(spark: SparkSession, root: str) -> DataFrame:
+    """Valid extract rows, one per employee number."""
+    return _valid_extract(spark, root)
+
+
+def build_departments(spark: SparkSession, root: str) -> DataFrame:
+    return build.build_departments(read_extract(spark, root))
+
+
+def build_job_roles(spark: SparkSession, root: str) -> DataFrame:
+    return build.build_job_roles(read_extract(spark, root))
+
+
+def build_employees(spark: SparkSession, root: str) -> DataFrame:
+    hr = _hr(spark, root)
+    return build.build_employees(_valid_extract(spark, root), hr.departments, hr.job_roles)
+
+
+def open_survey(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return build.open_survey(_hr(spark, root).surveys, as_of)
+
+
+def build_survey_responses(
+    spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, seed: int = build.DEFAULT_SEED
+) -> DataFrame:
+    hr = _hr(spark, root)
+    return build.build_survey_responses(
+        _valid_extract(spark, root), hr.employees, hr.surveys, as_of, seed
+    )
+
+
+def assign_reviewers(
+    spark: SparkSession, root: str, allow_self: bool = True, seed: int = build.DEFAULT_SEED
+) -> DataFrame:
+    return build.assign_reviewers(_hr(spark, root).employees, allow_self, seed)
+
+
+def build_baseline_reviews(
+    spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, seed: int = build.DEFAULT_SEED
+) -> DataFrame:
+    hr = _hr(spark, root)
+    return build.build_baseline_reviews(_valid_extract(spark, root), hr.employees, as_of, seed)
+
+
+def expand_training(
+    spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, seed: int = build.DEFAULT_SEED
+) -> DataFrame:
+    hr = _hr(spark, root)
+    return build.expand_training(
+        _valid_extract(spark, root), hr.employees, hr.training_programs, as_of, seed
+    )
+
+
+def expand_benefits(
+    spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, seed: int = build.DEFAULT_SEED
+) -> DataFrame:
+    hr = _hr(spark, root)
+    return build.expand_benefits(hr.employees, hr.benefits, as_of, seed)
+
+
+def assign_names(spark: SparkSession, root: str) -> DataFrame:
+    """Rename placeholder employees and write the updated table to a new location."""
+    named = build.assign_names(_hr(spark, root).employees)
+    return write_table(named, fresh_location(spark, "employees"))
+
+
+def backfill_job_id(spark: SparkSession, root: str) -> DataFrame:
+    """Backfill missing job ids and write the updated table to a new location."""
+    hr = _hr(spark, root)
+    filled = build.backfill_job_id(hr.employees, _valid_extract(spark, root), hr.job_roles)
+    return write_table(filled, fresh_location(spark, "employees"))
+
+
+def month_grid(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, months_back: int = 18) -> DataFrame:
+    return build.month_grid(_hr(spark, root).employees, as_of, months_back)
+
+
+def sample_review_months(
+    spark: SparkSession,
+    root: str,
+    as_of: str = DEFAULT_AS_OF,
+    months_back: int = 18,
+    seed: int = build.DEFAULT_SEED,
+) -> DataFrame:
+    return build.sample_review_months(_hr(spark, root).employees, as_of, months_back, seed)
+
+
+def append_review_history(
+    spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, seed: int = build.DEFAULT_SEED
+) -> DataFrame:
+    """Append generated history to a copy of the reviews table; return the added rows.
+
+    The added rows are written on their own first, so appending them cannot
+    change what was computed, and a rerun against the appended table adds
+    nothing.
+    """
+    hr = _hr(spark, root)
+    reviews_at = fresh_location(spark, "performance_reviews")
+    reviews = write_table(hr.performance_reviews, reviews_at)
+    added = write_table(
+        build.append_review_history(hr.employees, reviews, as_of, seed),
+        fresh_location(spark, "review_history"),
+    )
+    append_table(added, reviews_at)
+    return added
+
+
+def assign_review_ids(spark: SparkSession, root: str, start: int = 1) -> DataFrame:
+    return numbering.assign_review_ids(_hr(spark, root).performance_reviews, start)
+
+
+# Storage, audit and overview ----------------------------------------------------
+
+
+def create_hr_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Write the ten tables as a typed snapshot in a new location; rows read back."""
+    return snapshot.create_hr_tables(_hr(spark, root), fresh_location(spark, "snapshot"))
+
+
+def audit_constraints(spark: SparkSession, root: str) -> DataFrame:
+    return quality.audit_constraints(_hr(spark, root))
+
+
+def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.table_row_counts(_hr(spark, root))
+
+
+def employee_preview(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    return quality.employee_preview(_hr(spark, root), n)
