@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hrlake.model import DEFAULT_AS_OF
 from hrlake.operators import build, numbering, quality, stats
+from hrlake.operators import sql as sqlrun
+from hrlake.plans import analysis, database
 from hrlake.operators import features as feat
 from hrlake.operators import reports as rep
 from hrlake.session import fresh_location
 from hrlake.sources.extract import load_hr_extract
-from hrlake.sources import snapshot
+from hrlake.sources import csv_export, snapshot
 from hrlake.sources.snapshot import append_table, write_table
 from hrlake.sources.tables import HR, read_extract
 
@@ -317,3 +319,49 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def employee_preview(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     return quality.employee_preview(_hr(spark, root), n)
+
+
+# Whole runs -------------------------------------------------------------------
+
+
+def build_hr_database(
+    spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, seed: int = build.DEFAULT_SEED
+) -> DataFrame:
+    """Build a new database snapshot from the extract at ``root``."""
+    return database.build_hr_database(
+        spark, read_extract(spark, root), fresh_location(spark, "hr-database"), as_of, seed
+    )
+
+
+def hr_analysis_report(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Run the analysis over the tables at ``root``; outputs go to a new location."""
+    return analysis.hr_analysis_report(_hr(spark, root), fresh_location(spark, "hr-analysis"), as_of)
+
+
+def extract_to_reports(
+    spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, seed: int = build.DEFAULT_SEED
+) -> DataFrame:
+    """Extract at ``root`` to snapshot to analysis, in a new location."""
+    return analysis.extract_to_reports(
+        spark, read_extract(spark, root), fresh_location(spark, "hr-run"), as_of, seed
+    )
+
+
+def export_analysis_csvs(spark: SparkSession, root: str) -> DataFrame:
+    """Write the four chart tables of the tables at ``root`` as CSV reports."""
+    hr = _hr(spark, root)
+    features = feat.employee_features(hr)
+    return csv_export.export_analysis_csvs(
+        fresh_location(spark, "hr-csv"),
+        features,
+        feat.department_kpis(hr),
+        feat.performance_trend(hr),
+        stats.correlation_matrix(features),
+    )
+
+
+def run_sql_query(
+    spark: SparkSession, root: str, sql: str = sqlrun.HEADCOUNT_SQL, params: dict | None = None
+) -> DataFrame:
+    """Run SQL over the ten tables at ``root`` (default: headcount per department)."""
+    return sqlrun.run_sql(_hr(spark, root), sql, params if params is not None else {"min_headcount": 1})

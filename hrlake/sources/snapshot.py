@@ -57,3 +57,8 @@ def create_hr_tables(hr: HR, folder: str) -> DataFrame:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+CREATE_HR_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS \"table\", count(*) AS rows FROM {t}" for t in TABLES
+)
