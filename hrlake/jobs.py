@@ -19,7 +19,8 @@ from hrlake.session import fresh_location
 from hrlake.sources.extract import load_hr_extract
 from hrlake.sources import csv_export, snapshot
 from hrlake.sources.snapshot import append_table, write_table
-from hrlake.sources.tables import HR, read_extract
+from hrlake.sources.tables import HR, read_extract, table_path
+from hrlake.streaming import kpis
 
 
 def _hr(spark: SparkSession, root: str) -> HR:
@@ -365,3 +366,39 @@ def run_sql_query(
 ) -> DataFrame:
     """Run SQL over the ten tables at ``root`` (default: headcount per department)."""
     return sqlrun.run_sql(_hr(spark, root), sql, params if params is not None else {"min_headcount": 1})
+
+
+# Streams --------------------------------------------------------------------------
+
+
+def stream_department_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the responses table at ``root`` into a new department KPI table."""
+    hr = _hr(spark, root)
+    return kpis.stream_department_sentiment(
+        spark,
+        table_path(root, "survey_responses"),
+        hr.employees,
+        hr.departments,
+        fresh_location(spark, "stream-department-sentiment"),
+        fresh_location(spark, "stream-department-sentiment-checkpoint"),
+    )
+
+
+def stream_monthly_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the reviews table at ``root`` into a new monthly trend table."""
+    return kpis.stream_monthly_performance(
+        spark,
+        table_path(root, "performance_reviews"),
+        fresh_location(spark, "stream-monthly-performance"),
+        fresh_location(spark, "stream-monthly-performance-checkpoint"),
+    )
+
+
+def stream_latest_review(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the reviews table at ``root`` into a new latest-review table."""
+    return kpis.stream_latest_review(
+        spark,
+        table_path(root, "performance_reviews"),
+        fresh_location(spark, "stream-latest-review"),
+        fresh_location(spark, "stream-latest-review-checkpoint"),
+    )
