@@ -55,7 +55,7 @@ def build_departments(raw: DataFrame) -> DataFrame:
     names = raw.select(F.col("Department").alias("department_name")).where(
         F.col("department_name").isNotNull()
     ).distinct()
-    return dense_number(names, ["department_name"], "department_id").select(
+    return dense_number(names, ["department_name"], "department_id", small=True).select(
         "department_id", "department_name"
     )
 
@@ -65,7 +65,7 @@ def build_job_roles(raw: DataFrame) -> DataFrame:
     titles = raw.select(F.col("JobRole").alias("job_title")).where(
         F.col("job_title").isNotNull()
     ).distinct()
-    return dense_number(titles, ["job_title"], "job_id").select("job_id", "job_title")
+    return dense_number(titles, ["job_title"], "job_id", small=True).select("job_id", "job_title")
 
 
 # Seed rows of the two small catalogues a fresh database starts with.
@@ -356,7 +356,7 @@ def append_review_history(
 
 def _numbered_catalogue(df: DataFrame, key: str) -> tuple[DataFrame, Column]:
     """A catalogue numbered 0..m-1 by its key, and m as a scalar."""
-    idx = dense_number(df.select(key), [key], "_idx", start=0)
+    idx = dense_number(df.select(key), [key], "_idx", start=0, small=True)
     return bounded_broadcast(idx), df.agg(F.count(F.lit(1))).scalar()
 
 

@@ -6,15 +6,20 @@ range, and numbered by their position in the range plus the row count of all
 earlier ranges. The per-range counts are one row per range, so the offset
 table broadcast back is bounded by the number of ranges, not by the data.
 
-The ranged rows are checkpointed first, so the counting pass and the
-numbering pass see the very same ranges even if a task is retried.
+The ranged rows, with their range and position, are written once to the
+shared checkpoint folder and read back, so the counting pass and the
+numbering pass see the very same ranges even if a task is retried, and the
+input is computed only once.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hrlake.operators.joins import LOOKUP_MAX_ROWS
 from hrlake.session import checkpoint_dir
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
@@ -26,32 +31,42 @@ def dense_number(
     id_col: str,
     start: int | Column = 1,
     ranges: int | None = None,
+    small: bool = False,
 ) -> DataFrame:
     """Add ``id_col`` numbering the rows ``start, start+1, ...`` in ``order``.
 
     The result equals ``start - 1 + row_number() OVER (ORDER BY order)``; the
-    order keys should be unique so the numbering is reproducible.
+    order keys should be unique so the numbering is reproducible. With
+    ``small=True`` (lookups) the row count is checked first and, when it is
+    at most ``LOOKUP_MAX_ROWS``, the plain window is used.
     """
+    start_col = start if isinstance(start, Column) else F.lit(int(start))
+    if small and df.limit(LOOKUP_MAX_ROWS + 1).count() <= LOOKUP_MAX_ROWS:
+        w = Window.orderBy(*order)
+        return df.withColumn(id_col, (start_col - 1 + F.row_number().over(w)).cast("long"))
+
     spark = df.sparkSession
-    checkpoint_dir(spark)
     n = ranges or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    fixed = (
+    path = f"{checkpoint_dir(spark).rstrip('/')}/numbering-{uuid.uuid4().hex}"
+    mono = F.monotonically_increasing_id()
+    (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
-        .withColumn("_mono", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .withColumn("_mono", mono)
+        .withColumn("_part", F.shiftright(F.col("_mono"), _POS_BITS))
+        .withColumn("_pos", F.col("_mono").bitwiseAND((1 << _POS_BITS) - 1))
+        .drop("_mono")
+        .write.parquet(path)
     )
-    part = F.shiftright(F.col("_mono"), _POS_BITS)
-    pos = F.col("_mono").bitwiseAND((1 << _POS_BITS) - 1)
-    counts = fixed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    fixed = spark.read.parquet(path)
+    counts = fixed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per range: a single-partition running sum over them is small.
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    start_col = start if isinstance(start, Column) else F.lit(int(start))
     return (
-        fixed.join(F.broadcast(offsets), part == F.col("_part"))
-        .withColumn(id_col, (start_col + F.col("_off") + pos).cast("long"))
-        .drop("_mono", "_part", "_off")
+        fixed.join(F.broadcast(offsets), "_part")
+        .withColumn(id_col, (start_col + F.col("_off") + F.col("_pos")).cast("long"))
+        .drop("_part", "_pos", "_off")
     )
 
 

@@ -5,8 +5,8 @@ task, so a key with a third of the table would be sorted by one task. Instead
 the rows are range-partitioned on (key, order) into equal chunks, which may
 split a hot key over many chunks:
 
-1. each row gets its chunk; the chunked rows are checkpointed so every later
-   step sees the same chunks;
+1. each row gets its chunk; the chunked rows are written once to the shared
+   checkpoint folder and read back, so every later step sees the same chunks;
 2. a window over (key, chunk) computes the running total inside the chunk;
    no such group exceeds one chunk;
 3. only the first and last key of each chunk can continue across a chunk
@@ -17,6 +17,8 @@ split a hot key over many chunks:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,15 +39,16 @@ def running_totals(
     ``order`` must be unique within a key. Rows with a NULL key are dropped.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
     n_chunks = chunks or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     sort_cols = [key, *order]
-    chunked = (
+    path = f"{checkpoint_dir(spark).rstrip('/')}/running-{uuid.uuid4().hex}"
+    (
         df.where(F.col(key).isNotNull())
         .repartitionByRange(n_chunks, *sort_cols)
         .withColumn("_chunk", F.spark_partition_id())
-        .checkpoint(eager=True)
+        .write.parquet(path)
     )
+    chunked = spark.read.parquet(path)
 
     within = Window.partitionBy(key, "_chunk").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow

@@ -65,7 +65,7 @@ def build_hr_database(
     (table, rows written) for the ten tables.
     """
     snap = Snapshot(spark, folder)
-    extract = snap.step("extract_raw", lambda: raw)
+    extract = raw  # read as given; a rerun must pass the same extract
     snap.step("extract_quarantine", lambda: load_hr_extract(extract)[1])
     valid = snap.step("extract_valid", lambda: load_hr_extract(extract)[0])
 
