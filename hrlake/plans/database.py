@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from hrlake.model import DEFAULT_AS_OF, SCHEMAS, TABLES
 from hrlake.operators import build
 from hrlake.operators.quality import audit_constraints
-from hrlake.sources.extract import load_hr_extract
+from hrlake.sources.extract import check_extract, split_checked
 from hrlake.sources.snapshot import append_table, conform, has_table
 from hrlake.sources.tables import HR, table_path
 
@@ -59,15 +59,17 @@ def build_hr_database(
 ) -> DataFrame:
     """Build the ten tables from the raw extract into ``folder``.
 
-    Also writes ``extract_quarantine`` (invalid extract rows with a reason)
-    and ``audit`` (constraint violations of the written snapshot), plus the
+    Also writes ``extract_checked`` (the distinct extract rows, each with its
+    quarantine reason or NULL), ``extract_quarantine`` (the invalid ones) and
+    ``audit`` (constraint violations of the written snapshot), plus the
     staging tables the steps read back. Returns
     (table, rows written) for the ten tables.
     """
     snap = Snapshot(spark, folder)
     extract = raw  # read as given; a rerun must pass the same extract
-    snap.step("extract_quarantine", lambda: load_hr_extract(extract)[1])
-    valid = snap.step("extract_valid", lambda: load_hr_extract(extract)[0])
+    checked = snap.step("extract_checked", lambda: check_extract(extract))
+    valid, quarantine = split_checked(checked)
+    snap.step("extract_quarantine", lambda: quarantine)
 
     departments = snap.step("departments", lambda: build.build_departments(extract))
     job_roles = snap.step("job_roles", lambda: build.build_job_roles(extract))

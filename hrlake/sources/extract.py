@@ -37,32 +37,51 @@ def conform_extract(raw: DataFrame) -> DataFrame:
     return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields])
 
 
+def check_extract(raw: DataFrame) -> DataFrame:
+    """The distinct extract rows with ``reason``: NULL for a valid row, else
+    ``null_key`` or ``conflicting_key``.
+
+    Repeated rows collapse in one shuffle; the distinct rows per number are
+    counted with a map-side partial aggregate and joined back on the number.
+    """
+    distinct = conform_extract(raw).distinct()
+    per_number = (
+        distinct.where(F.col("EmployeeNumber").isNotNull())
+        .groupBy("EmployeeNumber")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
+    reason = (
+        F.when(F.col("EmployeeNumber").isNull(), F.lit("null_key"))
+        .when(F.col("_rows") > 1, F.lit("conflicting_key"))
+    )
+    return distinct.join(per_number, "EmployeeNumber", "left").select(
+        *RAW_COLUMNS, reason.alias("reason")
+    )
+
+
+def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(valid rows without ``reason``, quarantined rows with it)."""
+    valid = checked.where(F.col("reason").isNull()).select(*RAW_COLUMNS)
+    return valid, checked.where(F.col("reason").isNotNull())
+
+
 def load_hr_extract(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the extract into (valid rows, quarantined rows with ``reason``).
 
-    One shuffle collapses repeated rows; a second, keyed by EmployeeNumber,
+    Valid rows come straight out of an aggregate keyed by EmployeeNumber that
     counts the distinct rows per number and carries one candidate row along,
-    so valid rows come out of the aggregate itself with no join back.
+    so they need no join back; the quarantine is derived from
+    ``check_extract``.
     """
     distinct = conform_extract(raw).distinct()
     row = F.struct(*[F.col(c) for c in RAW_COLUMNS])
-    keyed = distinct.where(F.col("EmployeeNumber").isNotNull())
-    per_number = keyed.groupBy("EmployeeNumber").agg(
-        F.count(F.lit(1)).alias("_rows"), F.first(row).alias("_row")
+    per_number = (
+        distinct.where(F.col("EmployeeNumber").isNotNull())
+        .groupBy("EmployeeNumber")
+        .agg(F.count(F.lit(1)).alias("_rows"), F.first(row).alias("_row"))
     )
     valid = per_number.where(F.col("_rows") == 1).select("_row.*")
-
-    conflicting = per_number.where(F.col("_rows") > 1).select("EmployeeNumber")
-    quarantine = (
-        distinct.where(F.col("EmployeeNumber").isNull())
-        .withColumn("reason", F.lit("null_key"))
-        .unionByName(
-            keyed.join(conflicting, "EmployeeNumber", "left_semi").withColumn(
-                "reason", F.lit("conflicting_key")
-            )
-        )
-    )
-    return valid, quarantine
+    return valid, split_checked(check_extract(raw))[1]
 
 
 LOAD_HR_EXTRACT_SQL = """
