@@ -135,3 +135,29 @@ LEFT JOIN departments d ON d.department_id = e.department_id
 LEFT JOIN job_roles j ON j.job_id = e.job_id
 ORDER BY e.employee_id
 """
+
+
+def _audit_sql() -> str:
+    parts = []
+    for table in TABLES:
+        for col, rule in _rules(table):
+            if rule == "not_null":
+                v = f"count(*) FILTER (WHERE {col} IS NULL)"
+            elif rule == "unique":
+                v = f"count({col}) - count(DISTINCT {col})"
+            else:
+                v = f"count(*) FILTER (WHERE length({col}) > {MAX_LENGTHS[(table, col)]})"
+            parts.append(
+                f"SELECT '{table}' AS \"table\", '{col}' AS \"column\", '{rule}' AS rule, "
+                f"CAST({v} AS BIGINT) AS violations FROM {table}"
+            )
+    for (table, col), (ref, key) in FOREIGN_KEYS.items():
+        parts.append(
+            f"SELECT '{table}', '{col}', 'foreign_key', CAST(count(*) AS BIGINT) FROM {table} t "
+            f"WHERE t.{col} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {ref} r WHERE r.{key} = t.{col})"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+# The audit stated in SQL, rule for rule, from the same declared metadata.
+AUDIT_CONSTRAINTS_SQL = _audit_sql()

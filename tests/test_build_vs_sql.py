@@ -21,6 +21,7 @@ CASES = {
     "assign_review_ids": (numbering.ASSIGN_REVIEW_IDS_SQL, False),
     "table_row_counts": (quality.TABLE_ROW_COUNTS_SQL, False),
     "employee_preview": (quality.EMPLOYEE_PREVIEW_SQL, True),
+    "audit_constraints": (quality.AUDIT_CONSTRAINTS_SQL, False),
 }
 
 
