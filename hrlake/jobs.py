@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hrlake.model import DEFAULT_AS_OF
-from hrlake.operators import build, numbering, quality, stats
+from hrlake.operators import build, insights, numbering, quality, stats
 from hrlake.operators import sql as sqlrun
 from hrlake.plans import analysis, database
 from hrlake.operators import features as feat
@@ -402,3 +402,26 @@ def stream_latest_review(spark: SparkSession, root: str) -> DataFrame:
         fresh_location(spark, "stream-latest-review"),
         fresh_location(spark, "stream-latest-review-checkpoint"),
     )
+
+
+# Further workforce questions --------------------------------------------------------
+
+
+def attrition_by_tenure_band(spark: SparkSession, root: str) -> DataFrame:
+    return insights.attrition_by_tenure_band(_hr(spark, root))
+
+
+def training_completion_by_program(spark: SparkSession, root: str) -> DataFrame:
+    return insights.training_completion_by_program(_hr(spark, root))
+
+
+def reviewer_load(spark: SparkSession, root: str) -> DataFrame:
+    return insights.reviewer_load(_hr(spark, root))
+
+
+def survey_participation_by_wave(spark: SparkSession, root: str) -> DataFrame:
+    return insights.survey_participation_by_wave(_hr(spark, root))
+
+
+def benefit_enrollment_trend(spark: SparkSession, root: str) -> DataFrame:
+    return insights.benefit_enrollment_trend(_hr(spark, root))

@@ -8,6 +8,7 @@ import pytest
 
 from hrlake import jobs
 from hrlake.operators import features as feat
+from hrlake.operators import insights
 from hrlake.operators import reports as rep
 
 from conftest import assert_same_rows, duck
@@ -34,6 +35,11 @@ ORDERED = {
     "recent_training_flag": False,
     "performance_trend": True,
     "attrition_crosstab": False,
+    "attrition_by_tenure_band": True,
+    "training_completion_by_program": True,
+    "reviewer_load": False,
+    "survey_participation_by_wave": True,
+    "benefit_enrollment_trend": True,
 }
 
 SQL = {
@@ -58,6 +64,11 @@ SQL = {
     "recent_training_flag": feat.RECENT_TRAINING_FLAG_SQL,
     "performance_trend": feat.PERFORMANCE_TREND_SQL,
     "attrition_crosstab": feat.ATTRITION_CROSSTAB_SQL,
+    "attrition_by_tenure_band": insights.ATTRITION_BY_TENURE_BAND_SQL,
+    "training_completion_by_program": insights.TRAINING_COMPLETION_BY_PROGRAM_SQL,
+    "reviewer_load": insights.REVIEWER_LOAD_SQL,
+    "survey_participation_by_wave": insights.SURVEY_PARTICIPATION_BY_WAVE_SQL,
+    "benefit_enrollment_trend": insights.BENEFIT_ENROLLMENT_TREND_SQL,
 }
 
 
