@@ -245,8 +245,9 @@ def histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
     one bin with lo = hi."""
     v = df.where(F.col(col).isNotNull()).select(F.col(col).cast("double").alias("v"))
     rng = v.agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.count("v").alias("cnt"))
-    lo = rng.select("lo").scalar()
-    hi = rng.select("hi").scalar()
+    # One scalar subquery carries both ends, so the values are scanned once for them.
+    ends = rng.select(F.struct("lo", "hi")).scalar()
+    lo, hi = ends.getField("lo"), ends.getField("hi")
     w = (hi - lo) / F.lit(float(bins))
     b = F.when(hi == lo, F.lit(1)).otherwise(
         F.least(F.lit(int(bins)), (F.floor((F.col("v") - lo) / w) + 1).cast("int"))
@@ -292,3 +293,26 @@ def approx_quartiles_by_group(
             F.col("q")[2].alias("p75"),
         )
     )
+
+
+def _histogram_sql(col: str, bins: int = 10) -> str:
+    w = f"((r.hi - r.lo) / {float(bins)})"
+    return f"""
+WITH v AS (SELECT CAST({col} AS DOUBLE) AS v FROM employees WHERE {col} IS NOT NULL),
+r AS (SELECT min(v) AS lo, max(v) AS hi, count(*) AS c FROM v),
+b AS (SELECT CASE WHEN r.hi = r.lo THEN 1
+                  ELSE least({bins}, CAST(1 + floor((v.v - r.lo) / {w}) AS INTEGER)) END AS bin
+      FROM v, r),
+g AS (SELECT CAST(x AS INTEGER) AS bin FROM r, range(1, CASE WHEN r.hi = r.lo THEN 2 ELSE {bins + 1} END) t(x)
+      WHERE r.c > 0)
+SELECT g.bin,
+       CASE WHEN r.hi = r.lo THEN r.lo ELSE r.lo + (g.bin - 1) * {w} END AS lo,
+       CASE WHEN r.hi = r.lo THEN r.hi ELSE r.lo + g.bin * {w} END AS hi,
+       (SELECT count(*) FROM b WHERE b.bin = g.bin) AS n
+FROM g, r ORDER BY g.bin
+"""
+
+
+# Equal-width histograms of monthly income and of tenure, 10 bins.
+SALARY_HISTOGRAM_SQL = _histogram_sql("monthly_income")
+TENURE_HISTOGRAM_SQL = _histogram_sql("years_at_company")

@@ -8,7 +8,7 @@ import pytest
 
 from hrlake import jobs
 from hrlake.operators import features as feat
-from hrlake.operators import insights
+from hrlake.operators import insights, stats
 from hrlake.operators import reports as rep
 
 from conftest import assert_same_rows, duck
@@ -40,6 +40,15 @@ ORDERED = {
     "reviewer_load": False,
     "survey_participation_by_wave": True,
     "benefit_enrollment_trend": True,
+    "median_split": False,
+    "scatter_counts": False,
+    "linear_fit": False,
+    "fitted_line": True,
+    "salary_histogram": True,
+    "tenure_histogram": True,
+    "describe_measures": True,
+    "correlation_matrix": True,
+    "attrition_correlation": True,
 }
 
 SQL = {
@@ -69,6 +78,15 @@ SQL = {
     "reviewer_load": insights.REVIEWER_LOAD_SQL,
     "survey_participation_by_wave": insights.SURVEY_PARTICIPATION_BY_WAVE_SQL,
     "benefit_enrollment_trend": insights.BENEFIT_ENROLLMENT_TREND_SQL,
+    "median_split": feat.MEDIAN_SPLIT_SQL,
+    "scatter_counts": feat.SCATTER_COUNTS_SQL,
+    "linear_fit": feat.LINEAR_FIT_SQL,
+    "fitted_line": feat.FITTED_LINE_SQL,
+    "salary_histogram": stats.SALARY_HISTOGRAM_SQL,
+    "tenure_histogram": stats.TENURE_HISTOGRAM_SQL,
+    "describe_measures": feat.DESCRIBE_MEASURES_SQL,
+    "correlation_matrix": feat.CORRELATION_MATRIX_SQL,
+    "attrition_correlation": feat.ATTRITION_CORRELATION_SQL,
 }
 
 
