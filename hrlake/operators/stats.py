@@ -71,22 +71,43 @@ def approx_describe_measures(
 def correlation_matrix(df: DataFrame, cols: tuple[str, ...] = MEASURES) -> DataFrame:
     """Pearson matrix with pairwise deletion, one row per measure.
 
-    All pairs come from one aggregation pass; the diagonal is 1 wherever the
-    column has 2 or more values and is not constant.
+    Each row is turned into one (pair, x, y) record per column pair, and a
+    single aggregate grouped by pair computes the co-moments; partial
+    aggregation reduces every partition to one row per pair before the
+    shuffle. The diagonal is 1 wherever the column has 2 or more values and is
+    not constant.
     """
-    aggs = []
-    for i, a in enumerate(cols):
-        xa = F.col(a).cast("double")
-        aggs.append(
-            F.when((F.count(xa) >= 2) & (F.var_pop(xa) > 0), F.lit(1.0)).alias(f"{a}|{a}")
-        )
-        for b in cols[i + 1 :]:
-            aggs.append(safe_corr(xa, F.col(b).cast("double")).alias(f"{a}|{b}"))
-    one = df.agg(*aggs)
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    records = F.array(
+        *[
+            F.struct(
+                F.lit(k).alias("k"),
+                F.col(a).cast("double").alias("x"),
+                F.col(b).cast("double").alias("y"),
+            )
+            for k, (a, b) in enumerate(pairs)
+        ]
+    )
+    long = df.select(F.inline(records)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    n, sxx, syy, sxy = (
+        F.count(F.lit(1)),
+        F.regr_sxx(F.col("y"), F.col("x")),
+        F.regr_syy(F.col("y"), F.col("x")),
+        F.regr_sxy(F.col("y"), F.col("x")),
+    )
+    same = F.col("k").isin([k for k, (a, b) in enumerate(pairs) if a == b])
+    r = F.when(
+        (n >= 2) & (sxx > 0) & (syy > 0),
+        F.when(same, F.lit(1.0)).otherwise(
+            F.least(F.greatest(sxy / F.sqrt(sxx * syy), F.lit(-1.0)), F.lit(1.0))
+        ),
+    )
+    per_pair = long.groupBy("k").agg(r.alias("r"))
+    one = per_pair.groupBy().pivot("k", list(range(len(pairs)))).agg(F.first("r"))
 
     def cell(a: str, b: str) -> Column:
-        i, j = cols.index(a), cols.index(b)
-        return F.col(f"`{a}|{b}`" if i <= j else f"`{b}|{a}`")
+        i, j = sorted((cols.index(a), cols.index(b)))
+        return F.col(f"`{pairs.index((cols[i], cols[j]))}`")
 
     rows = [
         F.struct(F.lit(a).alias("measure"), *[cell(a, b).alias(b) for b in cols]) for a in cols

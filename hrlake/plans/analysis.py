@@ -9,6 +9,8 @@ reports; the four chart tables are exported as CSV.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hrlake.model import DEFAULT_AS_OF
@@ -20,6 +22,10 @@ from hrlake.sources.csv_export import export_analysis_csvs
 from hrlake.sources.tables import HR
 
 
+# Small report jobs submitted at the same time.
+REPORT_THREADS = 4
+
+
 def _write_small(df: DataFrame, path: str) -> None:
     """Write a report of a few rows as one JSON-lines file."""
     df.coalesce(1).write.mode("overwrite").json(path)
@@ -57,10 +63,22 @@ def hr_analysis_report(hr: HR, folder: str, as_of: str = DEFAULT_AS_OF) -> DataF
         "fitted_line": stats.fitted_line(features),
         "scatter_counts": stats.scatter_counts(features),
     }
-    for name, df in reports.items():
-        _write_small(df, f"{out}/report/{name}")
-    written = export_analysis_csvs(f"{out}/csv", features, kpis, trend, corr)
-    _write_small(written, f"{out}/report/exported_csvs")
+    # The reports are independent small jobs over the stored table; submitting
+    # them together lets Spark run them side by side instead of one by one.
+    with ThreadPoolExecutor(max_workers=REPORT_THREADS) as pool:
+        futures = [
+            pool.submit(_write_small, df, f"{out}/report/{name}") for name, df in reports.items()
+        ]
+        futures.append(
+            pool.submit(
+                lambda: _write_small(
+                    export_analysis_csvs(f"{out}/csv", features, kpis, trend, corr),
+                    f"{out}/report/exported_csvs",
+                )
+            )
+        )
+        for f in futures:
+            f.result()
     return features
 
 
