@@ -1,7 +1,8 @@
 """Building a complete HR database snapshot from the staff extract.
 
-The steps run in a fixed order and each one writes its table into the
-snapshot folder before the next step reads it back, so every step starts
+The steps run in dependency order (independent ones side by side) and each
+one writes its table into the snapshot folder before any later step reads it
+back, so every step starts
 from stored data rather than a growing lineage, and a lost executor never
 forces earlier steps to be recomputed. A step whose table is already complete
 (``_SUCCESS`` present) is skipped, so rerunning a stopped build with the same
@@ -13,6 +14,7 @@ review, so it is idempotent too.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,16 @@ from hrlake.sources.snapshot import append_table, conform, has_table
 from hrlake.sources.tables import HR, table_path
 
 
+# Independent steps submitted at the same time.
+STEP_THREADS = 4
+
+
+def together(*steps: Callable[[], DataFrame]) -> list[DataFrame]:
+    """Run independent steps concurrently and return their results in order."""
+    with ThreadPoolExecutor(max_workers=STEP_THREADS) as pool:
+        return [f.result() for f in [pool.submit(step) for step in steps]]
+
+
 class Snapshot:
     """A folder of typed tables written step by step."""
 
@@ -67,35 +79,42 @@ def build_hr_database(
     """
     snap = Snapshot(spark, folder)
     extract = raw  # read as given; a rerun must pass the same extract
-    checked = snap.step("extract_checked", lambda: check_extract(extract))
-    valid, quarantine = split_checked(checked)
-    snap.step("extract_quarantine", lambda: quarantine)
-
-    departments = snap.step("departments", lambda: build.build_departments(extract))
-    job_roles = snap.step("job_roles", lambda: build.build_job_roles(extract))
-    staff = snap.step(
-        "stage_employees_unnamed", lambda: build.build_employees(valid, departments, job_roles)
-    )
-    surveys = snap.step(
-        "surveys", lambda: build.open_survey(spark.createDataFrame([], SCHEMAS["surveys"]), as_of)
-    )
-    snap.step(
-        "survey_responses",
-        lambda: build.build_survey_responses(valid, staff, surveys, as_of, seed),
+    empty_surveys = spark.createDataFrame([], SCHEMAS["surveys"])
+
+    # Steps in the same wave depend only on earlier waves, so they are
+    # submitted together and Spark runs their jobs side by side.
+    checked, departments, job_roles, surveys, programs, benefits = together(
+        lambda: snap.step("extract_checked", lambda: check_extract(extract)),
+        lambda: snap.step("departments", lambda: build.build_departments(extract)),
+        lambda: snap.step("job_roles", lambda: build.build_job_roles(extract)),
+        lambda: snap.step("surveys", lambda: build.open_survey(empty_surveys, as_of)),
+        lambda: snap.step("training_programs", lambda: build.seed_training_programs(spark)),
+        lambda: snap.step("benefits", lambda: build.seed_benefits(spark)),
     )
-    snap.step(
-        "performance_reviews", lambda: build.build_baseline_reviews(valid, staff, as_of, seed)
-    )
-    programs = snap.step("training_programs", lambda: build.seed_training_programs(spark))
-    snap.step(
-        "employee_training", lambda: build.expand_training(valid, staff, programs, as_of, seed)
+    valid, quarantine = split_checked(checked)
+    _, staff = together(
+        lambda: snap.step("extract_quarantine", lambda: quarantine),
+        lambda: snap.step(
+            "stage_employees_unnamed", lambda: build.build_employees(valid, departments, job_roles)
+        ),
     )
-    benefits = snap.step("benefits", lambda: build.seed_benefits(spark))
-    snap.step("employee_benefits", lambda: build.expand_benefits(staff, benefits, as_of, seed))
-    named = snap.step("stage_employees_named", lambda: build.assign_names(staff))
-    employees = snap.step(
-        "employees", lambda: build.backfill_job_id(named, valid, job_roles)
+    *_, named = together(
+        lambda: snap.step(
+            "survey_responses",
+            lambda: build.build_survey_responses(valid, staff, surveys, as_of, seed),
+        ),
+        lambda: snap.step(
+            "performance_reviews", lambda: build.build_baseline_reviews(valid, staff, as_of, seed)
+        ),
+        lambda: snap.step(
+            "employee_training", lambda: build.expand_training(valid, staff, programs, as_of, seed)
+        ),
+        lambda: snap.step(
+            "employee_benefits", lambda: build.expand_benefits(staff, benefits, as_of, seed)
+        ),
+        lambda: snap.step("stage_employees_named", lambda: build.assign_names(staff)),
     )
+    employees = snap.step("employees", lambda: build.backfill_job_id(named, valid, job_roles))
 
     # The history is computed against the reviews as stored now, so after a
     # stop it holds exactly the rows still missing; it is written on its own
