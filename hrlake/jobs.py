@@ -425,3 +425,11 @@ def survey_participation_by_wave(spark: SparkSession, root: str) -> DataFrame:
 
 def benefit_enrollment_trend(spark: SparkSession, root: str) -> DataFrame:
     return insights.benefit_enrollment_trend(_hr(spark, root))
+
+
+def engagement_change(spark: SparkSession, root: str) -> DataFrame:
+    return insights.engagement_change(_hr(spark, root))
+
+
+def leaver_profile(spark: SparkSession, root: str) -> DataFrame:
+    return insights.leaver_profile(employee_features(spark, root))

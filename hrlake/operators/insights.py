@@ -179,3 +179,71 @@ SELECT CAST(date_trunc('month', x.enrollment_date) AS DATE) AS month, b.benefit_
 FROM (SELECT DISTINCT * FROM employee_benefits) x JOIN benefits b ON b.benefit_id = x.benefit_id
 GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+
+def engagement_change(hr: HR) -> DataFrame:
+    """Each employee's first and latest engagement score and the change between
+    them, over responses with a score (first: earliest date, then smallest id;
+    latest: latest date, then largest id).
+
+    Both ends are plain min/max aggregates of (date, id, score) structs, so an
+    employee with very many responses reduces map-side like any other.
+    """
+    r = hr.survey_responses.where(
+        F.col("employee_id").isNotNull() & F.col("engagement_score").isNotNull()
+    )
+    ends = r.groupBy("employee_id").agg(
+        F.min(F.struct("response_date", "response_id", "engagement_score")).alias("first"),
+        F.max(F.struct("response_date", "response_id", "engagement_score")).alias("last"),
+    )
+    counted = dedupe(r, "response_id").groupBy("employee_id").agg(
+        F.count(F.lit(1)).alias("responses")
+    )
+    return (
+        ends.join(hr.employees.select("employee_id"), "employee_id")
+        .join(counted, "employee_id")
+        .select(
+            "employee_id",
+            F.col("first.response_date").alias("first_date"),
+            F.col("first.engagement_score").alias("first_engagement"),
+            F.col("last.response_date").alias("latest_date"),
+            F.col("last.engagement_score").alias("latest_engagement"),
+            (F.col("last.engagement_score") - F.col("first.engagement_score")).alias("change"),
+            "responses",
+        )
+    )
+
+
+ENGAGEMENT_CHANGE_SQL = """
+WITH r AS (SELECT DISTINCT * FROM survey_responses
+           WHERE employee_id IS NOT NULL AND engagement_score IS NOT NULL
+             AND employee_id IN (SELECT employee_id FROM employees)),
+o AS (SELECT *, row_number() OVER (PARTITION BY employee_id ORDER BY response_date, response_id) AS a,
+             row_number() OVER (PARTITION BY employee_id ORDER BY response_date DESC, response_id DESC) AS z,
+             count(*) OVER (PARTITION BY employee_id) AS n
+      FROM r)
+SELECT f.employee_id, f.response_date AS first_date, f.engagement_score AS first_engagement,
+       l.response_date AS latest_date, l.engagement_score AS latest_engagement,
+       l.engagement_score - f.engagement_score AS change, f.n AS responses
+FROM o f JOIN o l ON l.employee_id = f.employee_id AND l.z = 1
+WHERE f.a = 1
+"""
+
+
+def leaver_profile(features: DataFrame) -> DataFrame:
+    """Leavers (attrition exactly 'Yes') against everyone else per department:
+    headcount and unrounded mean tenure, income, latest review score and
+    enrolment count, each over its non-null values."""
+    leaver = F.coalesce(F.col("attrition") == "Yes", F.lit(False))
+    return (
+        features.where(F.col("department_name").isNotNull())
+        .groupBy("department_name", leaver.alias("leaver"))
+        .agg(
+            F.count(F.lit(1)).alias("headcount"),
+            F.avg("years_at_company").alias("avg_tenure"),
+            F.avg("monthly_income").alias("avg_income"),
+            F.avg("latest_perf_score").alias("avg_latest_score"),
+            F.avg("trainings_count").alias("avg_trainings"),
+        )
+        .orderBy("department_name", "leaver")
+    )

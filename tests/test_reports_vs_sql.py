@@ -49,6 +49,8 @@ ORDERED = {
     "describe_measures": True,
     "correlation_matrix": True,
     "attrition_correlation": True,
+    "engagement_change": False,
+    "leaver_profile": True,
 }
 
 SQL = {
@@ -87,6 +89,8 @@ SQL = {
     "describe_measures": feat.DESCRIBE_MEASURES_SQL,
     "correlation_matrix": feat.CORRELATION_MATRIX_SQL,
     "attrition_correlation": feat.ATTRITION_CORRELATION_SQL,
+    "engagement_change": insights.ENGAGEMENT_CHANGE_SQL,
+    "leaver_profile": feat.LEAVER_PROFILE_SQL,
 }
 
 
