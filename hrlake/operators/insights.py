@@ -104,9 +104,9 @@ def survey_participation_by_wave(hr: HR) -> DataFrame:
     """Per survey wave: responses, distinct responding staff (employees with a
     known department), and their share of all such staff.
 
-    Distinct respondents come from a two-step aggregate, (wave, employee) then
-    wave, so a heavily answering employee is reduced map-side; the staff count
-    is a scalar subquery.
+    Responses are reduced to distinct (wave, employee) pairs before they meet
+    the staff table, so a heavily answering employee is reduced map-side; the
+    staff count is a scalar subquery.
     """
     staff = hr.employees.select("employee_id", "department_id").join(
         bounded_broadcast(hr.departments.select("department_id")), "department_id"
@@ -115,9 +115,9 @@ def survey_participation_by_wave(hr: HR) -> DataFrame:
     resp = dedupe(hr.survey_responses, "response_id").select("response_id", "survey_id", "employee_id")
     responses = resp.groupBy("survey_id").agg(F.count(F.lit(1)).alias("responses"))
     respondents = (
-        resp.join(staff, "employee_id")
-        .groupBy("survey_id", "employee_id")
-        .agg(F.count(F.lit(1)).alias("_k"))
+        resp.select("survey_id", "employee_id")
+        .distinct()
+        .join(staff, "employee_id")
         .groupBy("survey_id")
         .agg(F.count(F.lit(1)).alias("respondents"))
     )
