@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,11 +48,15 @@ def export_analysis_csvs(
         "performance_trend_monthly": performance_trend_monthly,
         "correlations": correlations,
     }
-    counts = []
-    for name, df in reports.items():
+    def write(name: str, df: DataFrame) -> DataFrame:
         path = f"{folder.rstrip('/')}/{name}.csv"
         write_csv(df, path, single_file=name in SMALL_REPORTS)
-        counts.append(count_csv_rows(df, path).select(F.lit(name).alias("report"), "rows"))
+        return count_csv_rows(df, path).select(F.lit(name).alias("report"), "rows")
+
+    # The four writes are independent jobs; submitting them together lets
+    # Spark run them side by side.
+    with ThreadPoolExecutor(max_workers=len(reports)) as pool:
+        counts = [f.result() for f in [pool.submit(write, n, df) for n, df in reports.items()]]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
