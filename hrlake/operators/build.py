@@ -298,18 +298,28 @@ def sample_review_months(
     as_of: str = DEFAULT_AS_OF,
     months_back: int = 18,
     seed: int = DEFAULT_SEED,
+    as_written: bool = False,
 ) -> DataFrame:
     """2 to 4 distinct months per employee from its month grid.
 
     Months are shuffled per employee by sorting them on a seeded hash inside
     the row's own array, and the first k kept; k is drawn once per employee.
+    With ``as_written`` k is drawn for every grid month and a month is kept
+    while its shuffled position is below its own draw, which reproduces
+    builds that drew k per row: 2, 3 and 4 months then occur with odds 2:5:2.
     """
-    k = (2 + pick(seed, "months_kept", 3, "employee_id")).cast("int")
     keyed = F.transform(
         _months(as_of, months_back),
         lambda m: F.struct(draw(seed, "month", F.col("employee_id"), m).alias("h"), m.alias("m")),
     )
-    kept = F.slice(F.array_sort(keyed), 1, k)
+    if as_written:
+        kept = F.filter(
+            F.array_sort(keyed),
+            lambda x, i: i < 2 + pick(seed, "months_kept_row", 3, F.col("employee_id"), x["m"]),
+        )
+    else:
+        k = (2 + pick(seed, "months_kept", 3, "employee_id")).cast("int")
+        kept = F.slice(F.array_sort(keyed), 1, k)
     return employees.select("employee_id", F.explode(kept).alias("_k")).select(
         "employee_id", F.col("_k.m").alias("month_start")
     )
@@ -369,10 +379,12 @@ def expand_training(
     programs: DataFrame,
     as_of: str = DEFAULT_AS_OF,
     seed: int = DEFAULT_SEED,
+    as_written: bool = False,
 ) -> DataFrame:
     """max(TrainingTimesLastYear, 0) enrolments per known employee (NULL as 0),
     each with a random program, a date in the year up to ``as_of`` and a
-    random status."""
+    random status. With ``as_written`` one program is drawn for all rows,
+    reproducing builds that drew it once."""
     d = _date(as_of)
     n = F.greatest(F.coalesce(F.col("TrainingTimesLastYear"), F.lit(0)), F.lit(0))
     rows = _known(valid, employees).select(
@@ -385,7 +397,7 @@ def expand_training(
     out = rows.select(
         "employee_id",
         "ordinal",
-        pick(seed, "program", m, *keys).alias("_idx"),
+        (pick(seed, "program", m) if as_written else pick(seed, "program", m, *keys)).alias("_idx"),
         F.date_sub(F.lit(d), pick(seed, "enrolled", 365, *keys).cast("int")).alias("enrollment_date"),
         F.element_at(statuses, (1 + pick(seed, "status", 3, *keys)).cast("int")).alias(
             "completion_status"
@@ -400,10 +412,12 @@ def expand_benefits(
     benefits: DataFrame,
     as_of: str = DEFAULT_AS_OF,
     seed: int = DEFAULT_SEED,
+    as_written: bool = False,
 ) -> DataFrame:
     """1 to 3 benefit enrolments per employee (count drawn per employee), each
     with a random benefit, a date in the four years up to ``as_of`` and status
-    'Active' with probability 0.85, else 'Cancelled'."""
+    'Active' with probability 0.85, else 'Cancelled'. With ``as_written`` one
+    benefit is drawn for all rows, reproducing builds that drew it once."""
     d = _date(as_of)
     k = (1 + pick(seed, "benefit_count", 3, "employee_id")).cast("int")
     rows = employees.select(
@@ -414,7 +428,7 @@ def expand_benefits(
     out = rows.select(
         "employee_id",
         "ordinal",
-        pick(seed, "benefit", m, *keys).alias("_idx"),
+        (pick(seed, "benefit", m) if as_written else pick(seed, "benefit", m, *keys)).alias("_idx"),
         F.date_sub(F.lit(d), pick(seed, "benefit_date", 1460, *keys).cast("int")).alias(
             "enrollment_date"
         ),

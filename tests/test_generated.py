@@ -211,3 +211,45 @@ def test_assign_names(spark):
     assert got[31].first_name == pools["other"][30 % 20] and got[31].last_name == pools["surnames"][30]
     assert got[0].first_name == pools["other"][19] and got[0].last_name == pools["surnames"][39]
     assert got[1].email == "emma.smith1@example.com"
+
+
+def test_as_written_draws(sf001_tables):
+    v, e = sf001_tables["valid"], sf001_tables["employees"]
+    once = build.expand_training(v, e, sf001_tables["programs"], AS_OF, 42, as_written=True)
+    assert once.select("training_id").distinct().count() == 1
+    once = build.expand_benefits(e, sf001_tables["benefits"], AS_OF, 42, as_written=True)
+    assert once.select("benefit_id").distinct().count() == 1
+    rows = build.sample_review_months(e, AS_OF, 18, 42, as_written=True).collect()
+    per = Counter(r.employee_id for r in rows)
+    share = Counter(per.values())
+    assert set(share) == {2, 3, 4}
+    for k, p in ((2, 2 / 9), (3, 5 / 9), (4, 2 / 9)):
+        assert abs(share[k] / len(per) - p) <= 0.04
+
+
+def test_extract_csv_reader(spark, tmp_path):
+    from py4j.protocol import Py4JJavaError
+    from pyspark.errors import PySparkException
+
+    from hrlake.model import RAW_COLUMNS
+    from hrlake.sources.extract import read_extract_csv
+
+    # Made-up extract rows for the test: two valid rows and an empty field.
+    header = ",".join(RAW_COLUMNS)
+    row = ["41", "Yes", "Travel_Rarely", "1102", "Sales", "1", "2", "Life Sciences", "1", "1", "2",
+           "Female", "94", "3", "2", "Sales Executive", "4", "Single", "5993", "19479", "8", "Y",
+           "Yes", "11", "3", "1", "80", "0", "8", "0", "1", "6", "4", "0", "5"]
+    second = list(row)
+    second[9], second[18] = "2", ""
+    good = tmp_path / "good.csv"
+    good.write_text("\n".join([header, ",".join(row), ",".join(second)]) + "\n")
+    df = read_extract_csv(spark, str(good))
+    got = {r.EmployeeNumber: r for r in df.collect()}
+    assert set(got) == {1, 2} and got[1].MonthlyIncome == 5993 and got[2].MonthlyIncome is None
+    assert dict(df.dtypes)["EmployeeNumber"] == "bigint"
+    bad = tmp_path / "bad.csv"
+    broken = list(row)
+    broken[0] = "forty-one"
+    bad.write_text("\n".join([header, ",".join(broken)]) + "\n")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        read_extract_csv(spark, str(bad)).collect()
