@@ -18,9 +18,11 @@ from hrlake.sources.tables import HR, read_extract
 from conftest import assert_same_rows, duck
 
 
-def test_end_to_end_matches_extract(spark, sf0001, tmp_path):
-    got = analysis.extract_to_reports(spark, read_extract(spark, sf0001), str(tmp_path), "2026-12-31", 42)
-    want = duck(sf0001).execute(analysis.EXTRACT_TO_REPORTS_SQL).fetchall()
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_end_to_end_matches_extract(spark, request, which, tmp_path):
+    root = request.getfixturevalue(which)
+    got = analysis.extract_to_reports(spark, read_extract(spark, root), str(tmp_path), "2026-12-31", 42)
+    want = duck(root).execute(analysis.EXTRACT_TO_REPORTS_SQL).fetchall()
     assert_same_rows(got.collect(), want)
     for name in ("analytic_dataset", "dept_kpis", "performance_trend_monthly", "correlations"):
         files = [f for f in os.listdir(tmp_path / "analysis" / "csv" / f"{name}.csv") if f.endswith(".csv")]
@@ -35,8 +37,9 @@ def test_end_to_end_matches_extract(spark, sf0001, tmp_path):
     assert header.startswith("measure,years_at_company")
 
 
-def test_database_build_rules_and_rerun(spark, sf0001, tmp_path):
-    raw = read_extract(spark, sf0001)
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_database_build_rules_and_rerun(spark, request, which, tmp_path):
+    raw = read_extract(spark, request.getfixturevalue(which))
     folder = str(tmp_path / "snap")
     first = {r.table: r.rows for r in build_hr_database(spark, raw, folder, "2026-12-31", 42).collect()}
     hr = HR.at(spark, folder)
