@@ -95,6 +95,11 @@ def seed_benefits(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, SCHEMAS["benefits"])
 
 
+def seed_lookups(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+    """The seed training programs and benefits of a fresh database."""
+    return seed_training_programs(spark), seed_benefits(spark)
+
+
 # ----------------------------------------------------------------- employees
 
 

@@ -21,6 +21,13 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[table].fields])
 
 
+def append_rows(table: DataFrame, rows: DataFrame, name: str) -> DataFrame:
+    """``table`` with ``rows`` added; ``rows`` may carry only some of the
+    declared columns (the rest are NULL), and the result has the declared
+    columns, order and types of table ``name``."""
+    return conform(conform(table, name).unionByName(rows, allowMissingColumns=True), name)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the table read back."""
     df.write.mode(mode).parquet(path)

@@ -253,3 +253,16 @@ def test_extract_csv_reader(spark, tmp_path):
     bad.write_text("\n".join([header, ",".join(broken)]) + "\n")
     with pytest.raises((PySparkException, Py4JJavaError)):
         read_extract_csv(spark, str(bad)).collect()
+
+
+def test_append_rows_with_column_subset(spark):
+    from hrlake.sources.snapshot import append_rows
+
+    programs, benefits = build.seed_lookups(spark)
+    assert (programs.count(), benefits.count()) == (3, 5)
+    more = spark.createDataFrame([(4, "Negotiation")], "training_id long, title string")
+    out = append_rows(programs, more, "training_programs")
+    assert out.columns == ["training_id", "title", "topic", "duration_hours"]
+    rows = {r.training_id: r for r in out.collect()}
+    assert len(rows) == 4 and rows[4].topic is None and rows[4].duration_hours is None
+    assert rows[2].duration_hours == 40
