@@ -90,7 +90,9 @@ def latest_review(hr: HR) -> DataFrame:
     r = hr.performance_reviews.select("review_id", "employee_id", "review_date", "score")
     w = Window.partitionBy("employee_id").orderBy(F.col("review_date").desc())
     top = r.withColumn("_rk", F.rank().over(w)).where("_rk = 1").drop("_rk")
-    top = dedupe(top, "review_id")
+    # Copies of a review share its employee, so deduplicating on (employee,
+    # review) reuses the window's partitioning instead of shuffling again.
+    top = top.dropDuplicates(["employee_id", "review_id"])
     staff = _staff_in_departments(hr, "first_name", "last_name").select(
         "employee_id", full_name().alias("full_name"), "department_name"
     )
