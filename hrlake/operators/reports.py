@@ -236,15 +236,14 @@ def running_engagement(hr: HR) -> DataFrame:
     """Each employee's running mean engagement, response by response."""
     from hrlake.operators.scan import running_totals
 
-    r = dedupe(hr.survey_responses, "response_id").select(
-        "response_id", "employee_id", "response_date", "engagement_score"
-    )
+    r = hr.survey_responses.select("response_id", "employee_id", "response_date", "engagement_score")
     r = r.join(hr.employees.select("employee_id"), "employee_id", "left_semi")
     run = running_totals(
         r,
         key="employee_id",
         order=["response_date", "response_id"],
         values={"engagement_score": "eng"},
+        copies=True,
     )
     return run.select(
         "employee_id",

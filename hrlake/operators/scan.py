@@ -31,23 +31,25 @@ def running_totals(
     order: list[str],
     values: dict[str, str],
     chunks: int | None = None,
+    copies: bool = False,
 ) -> DataFrame:
     """Add, for each ``column -> prefix`` in ``values``, ``<prefix>_sum`` and
     ``<prefix>_n``: the sum and count of the non-null values of ``column`` over
     the rows of the same ``key`` up to and including this row, in ``order``.
 
     ``order`` must be unique within a key. Rows with a NULL key are dropped.
+    With ``copies=True``, rows equal in (key, order) are copies of one row
+    and count once; they are collapsed inside the ranges, where copies
+    already meet, so this costs no extra shuffle.
     """
     spark = df.sparkSession
     n_chunks = chunks or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     sort_cols = [key, *order]
     path = f"{checkpoint_dir(spark).rstrip('/')}/running-{uuid.uuid4().hex}"
-    (
-        df.where(F.col(key).isNotNull())
-        .repartitionByRange(n_chunks, *sort_cols)
-        .withColumn("_chunk", F.spark_partition_id())
-        .write.parquet(path)
-    )
+    ranged = df.where(F.col(key).isNotNull()).repartitionByRange(n_chunks, *sort_cols)
+    if copies:
+        ranged = ranged.dropDuplicates(sort_cols)
+    ranged.withColumn("_chunk", F.spark_partition_id()).write.parquet(path)
     chunked = spark.read.parquet(path)
 
     within = Window.partitionBy(key, "_chunk").orderBy(*order).rowsBetween(
