@@ -433,3 +433,7 @@ def engagement_change(spark: SparkSession, root: str) -> DataFrame:
 
 def leaver_profile(spark: SparkSession, root: str) -> DataFrame:
     return insights.leaver_profile(employee_features(spark, root))
+
+
+def manager_span(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return insights.manager_span(_hr(spark, root), as_of)

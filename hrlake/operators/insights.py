@@ -5,10 +5,13 @@ aggregation before any join, lookups broadcast only after a size check.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hrlake.functions.exprs import dedupe, pct2
+from hrlake.model import DEFAULT_AS_OF
 from hrlake.operators.joins import bounded_broadcast
 from hrlake.operators.reports import _sql_pct2
 from hrlake.sources.tables import HR
@@ -247,3 +250,56 @@ def leaver_profile(features: DataFrame) -> DataFrame:
         )
         .orderBy("department_name", "leaver")
     )
+
+
+def manager_span(hr: HR, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Span of review per reviewer in the calendar quarter of ``as_of``: the
+    distinct employees they reviewed, beside their own department and its
+    headcount (NULL when the reviewer has no known department).
+
+    Reviews are reduced to distinct (reviewer, employee) pairs first, so a
+    reviewer with very many reviews reduces map-side before any join.
+    """
+    d = dt.date.fromisoformat(as_of)
+    start = dt.date(d.year, 3 * ((d.month - 1) // 3) + 1, 1)
+    in_cycle = hr.performance_reviews.where(
+        F.col("reviewer_id").isNotNull()
+        & (F.col("review_date") >= F.lit(start))
+        & (F.col("review_date") < F.add_months(F.lit(start), 3))
+    )
+    spans = (
+        in_cycle.select("reviewer_id", "employee_id")
+        .distinct()
+        .groupBy("reviewer_id")
+        .agg(F.count("employee_id").alias("reviewees"))
+    )
+    depts = bounded_broadcast(hr.departments.select("department_id", "department_name"))
+    staff = hr.employees.select("employee_id", "department_id").join(depts, "department_id")
+    sizes = staff.groupBy("department_name").agg(F.count(F.lit(1)).alias("department_headcount"))
+    home = staff.select(F.col("employee_id").alias("reviewer_id"), "department_name")
+    return (
+        spans.join(home, "reviewer_id", "left")
+        .join(bounded_broadcast(sizes), "department_name", "left")
+        .select(
+            "reviewer_id",
+            F.col("reviewees").cast("long"),
+            "department_name",
+            F.col("department_headcount").cast("long"),
+        )
+        .orderBy(F.col("reviewees").desc(), "reviewer_id")
+    )
+
+
+MANAGER_SPAN_SQL = """
+WITH c AS (SELECT DISTINCT reviewer_id, employee_id FROM performance_reviews
+           WHERE reviewer_id IS NOT NULL AND review_date >= DATE '2026-10-01'
+             AND review_date < DATE '2027-01-01'),
+s AS (SELECT reviewer_id, count(employee_id) AS reviewees FROM c GROUP BY reviewer_id),
+staff AS (SELECT e.employee_id, d.department_name FROM employees e
+          JOIN departments d ON d.department_id = e.department_id),
+sizes AS (SELECT department_name, count(*) AS department_headcount FROM staff GROUP BY 1)
+SELECT s.reviewer_id, s.reviewees, h.department_name, z.department_headcount
+FROM s LEFT JOIN staff h ON h.employee_id = s.reviewer_id
+LEFT JOIN sizes z ON z.department_name = h.department_name
+ORDER BY s.reviewees DESC, s.reviewer_id
+"""

@@ -51,6 +51,7 @@ ORDERED = {
     "attrition_correlation": True,
     "engagement_change": False,
     "leaver_profile": True,
+    "manager_span": False,
 }
 
 SQL = {
@@ -91,6 +92,7 @@ SQL = {
     "attrition_correlation": feat.ATTRITION_CORRELATION_SQL,
     "engagement_change": insights.ENGAGEMENT_CHANGE_SQL,
     "leaver_profile": feat.LEAVER_PROFILE_SQL,
+    "manager_span": insights.MANAGER_SPAN_SQL,
 }
 
 
