@@ -154,14 +154,16 @@ class SpellingModel:
         rare = np.where(distinct & np.uint32(RARE) == RARE, np.log10(UNICODE), 0.0)  # which rare character it is
         return np.add.reduceat((chance - rare)[which], np.cumsum(lengths + 1) - lengths - 1)
 
-    def save(self, path: Path) -> None:
-        path.mkdir()
-        for name, values in self.arrays.items():
-            np.save(path / f"{name}.npy", values)
+    def save(self, folder: Path, name: str) -> list[Path]:
+        """Write a file for each array; the files."""
+        files = [folder / f"{name}.{part}.npy" for part in self.arrays]
+        for file, values in zip(files, self.arrays.values()):
+            np.save(file, values)
+        return files
 
     @classmethod
-    def mapped(cls, path: str) -> SpellingModel:
-        return cls({f.stem: np.load(f, mmap_mode="r") for f in Path(path).glob("*.npy")})
+    def mapped(cls, folder: str, name: str) -> SpellingModel:
+        return cls({f.name.split(".")[1]: np.load(f, mmap_mode="r") for f in Path(folder).glob(f"{name}.*.npy")})
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -172,9 +174,9 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 @lru_cache(maxsize=2)
-def _mapped(path: str) -> SpellingModel:
-    """The model at ``path``, opened once by each worker process."""
-    return SpellingModel.mapped(path)
+def _mapped(name: str) -> SpellingModel:
+    """The shared model of that name, opened once by each worker process."""
+    return SpellingModel.mapped(SparkFiles.getRootDirectory(), name)
 
 
 def fit_spelling(vocabulary: DataFrame) -> SpellingModel:
@@ -219,9 +221,8 @@ def fit_spelling(vocabulary: DataFrame) -> SpellingModel:
 def _share(spark: SparkSession, model: SpellingModel) -> str:
     """Hand the model's arrays to the executors; the name under which they find them."""
     name = f"spelling-{uuid.uuid4().hex}"
-    folder = Path(tempfile.mkdtemp(prefix="model-")) / name
-    model.save(folder)
-    spark.sparkContext.addFile(str(folder), recursive=True)
+    for file in model.save(Path(tempfile.mkdtemp(prefix="model-")), name):
+        spark.sparkContext.addFile(str(file))
     return name
 
 
@@ -257,7 +258,7 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     model = _share(spark, fit_spelling(learned.select("word", F.lit(1).cast("long").alias("c"))))
 
     def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        mapped = _mapped(SparkFiles.get(model))
+        mapped = _mapped(model)
         for batch in batches:
             yield batch.assign(spelled=mapped.log10(batch["word"].tolist()))
 
