@@ -4,7 +4,8 @@ Documents with the same set collapse to one representative. For the others, an
 index lists the sets that hold a shingle, by the position of that shingle in a
 fixed random order. Two sets that are similar enough share one of their first
 shingles, so positions beyond the first few are skipped altogether, and so are
-sets too few of whose first shingles occur anywhere else. Each list is then
+sets too few of whose first shingles occur anywhere else. Lists of the same
+sets have the same answers, so one of them stands for all. Each list is then
 answered as a whole: the overlaps of one set with all others are counted
 through the index, and those of the set most like it follow by adding and
 taking away only the shingles in which the two differ. Of each list only the
@@ -21,7 +22,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hrlake.llm.components import connected_components
@@ -30,8 +31,7 @@ from hrlake.session import checkpoint_dir
 
 #: Chance to overlook a pair of exactly the wanted similarity. It falls fast above that.
 MISSED = 1e-6
-#: Positions of each set that are looked at, and how many of them must occur in other sets.
-WINDOW, SHARED = 16, 4
+WINDOW = 16  # positions of each set that are looked at
 #: A longer list is dealt out by pairs of its blocks.
 BLOCK_SETS, BLOCK_SHINGLES = 2000, 2_000_000
 
@@ -69,6 +69,14 @@ def shingle_sets(texts: pd.Series, words: int) -> list[np.ndarray]:
     return out
 
 
+def least_shared(percent: int) -> int:
+    """How many of the first ``WINDOW`` shingles of a set its partner holds, at least."""
+    p, k, below = percent / 100, 0, 0.0
+    while k < WINDOW and (below := below + math.comb(WINDOW, k) * p**k * (1 - p) ** (WINDOW - k)) <= MISSED:
+        k += 1
+    return max(1, k)
+
+
 def linked_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Pairs of positions that join all sets linked with each other into groups.
 
@@ -148,16 +156,22 @@ def similar_documents(
         F.min("doc_id").alias("rep"), F.first("n").alias("n"), F.first("window").alias("window")
     )
     first = sets.select("rep", "n", F.explode("window").alias("shingle"))
-    listed = first.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets"), F.sum("n").alias("size")).where("sets > 1")
+    listed = (
+        first.groupBy("shingle")
+        .agg(F.count(F.lit(1)).alias("sets"), F.sum("n").alias("size"), F.bit_xor(F.xxhash64("rep")).alias("who"))
+        .where("sets > 1")
+        # At most WINDOW lists hold the same sets.
+        .withColumn("head", F.min("shingle").over(Window.partitionBy("who", "sets", "size")) == F.col("shingle"))
+    )
     blocks = F.ceil(F.greatest(F.col("sets") / BLOCK_SETS, F.col("size") / BLOCK_SHINGLES)).cast("int")
-    place = F.struct((F.col("shingle").bitwiseXOR(F.lit(-(2**63)))).alias("order"), "shingle", blocks.alias("blocks"))
-    wanted = F.least(F.lit(SHARED), F.greatest(F.lit(1), F.ceil(F.least("n", F.lit(WINDOW)) * percent / 100) - 1))
+    place = F.struct((F.col("shingle").bitwiseXOR(F.lit(-(2**63)))).alias("order"), "shingle", blocks.alias("blocks"), "head")
+    wanted = F.least(F.lit(least_shared(percent)), F.greatest(F.lit(1), F.ceil(F.least("n", F.lit(WINDOW)) * percent / 100) - 1))
     places = (
         first.join(listed, "shingle")
         .groupBy("rep")
         .agg(F.first("n").alias("n"), F.array_sort(F.collect_list(place)).alias("places"))
         .where(F.size("places") >= wanted)
-        .select(F.col("rep").alias("doc_id"), F.slice("places", 1, positions).alias("places"))
+        .select(F.col("rep").alias("doc_id"), F.slice(F.filter("places", lambda p: p["head"]), 1, positions).alias("places"))
     )
 
     def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
