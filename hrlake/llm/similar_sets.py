@@ -1,10 +1,11 @@
 """Near-duplicate documents: a similarity join on sets of word shingles.
 
 Documents with the same set collapse to one representative. For the others, an
-index lists the sets that hold a shingle, by the position of that shingle in a
-fixed random order. Two sets that are similar enough share one of their first
-shingles, so positions beyond the first few are skipped altogether, and so are
-sets too few of whose first shingles occur anywhere else. Lists of the same
+index lists the sets that hold a shingle together with its neighbour, by their
+position in a fixed random order. Two sets that are similar enough share some of
+their first neighbours, so positions beyond the first few are skipped
+altogether, and so are sets too few of whose first neighbours occur anywhere
+else, such as texts that have just a passage in common. Lists of the same
 sets have the same answers, so one of them stands for all. Each list is then
 answered as a whole: the overlaps of one set with all others are counted
 through the index, and those of the set most like it follow by adding and
@@ -14,7 +15,6 @@ links that join its sets into groups leave the task, never all pairs.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,9 +29,10 @@ from hrlake.llm.components import connected_components
 from hrlake.llm.text import ship_package
 from hrlake.session import checkpoint_dir
 
-#: Chance to overlook a pair of exactly the wanted similarity. It falls fast above that.
+#: Chance to overlook a pair of exactly the wanted similarity for want of shared
+#: neighbours. It falls fast above that, and is nil for sets within the window.
 MISSED = 1e-6
-WINDOW = 16  # positions of each set that are looked at
+WINDOW = 24  # positions of each set that are looked at
 #: A longer list is dealt out by pairs of its blocks.
 BLOCK_SETS, BLOCK_SHINGLES = 2000, 2_000_000
 
@@ -69,12 +70,18 @@ def shingle_sets(texts: pd.Series, words: int) -> list[np.ndarray]:
     return out
 
 
-def least_shared(percent: int) -> int:
-    """How many of the first ``WINDOW`` shingles of a set its partner holds, at least."""
-    p, k, below = percent / 100, 0, 0.0
-    while k < WINDOW and (below := below + math.comb(WINDOW, k) * p**k * (1 - p) ** (WINDOW - k)) <= MISSED:
-        k += 1
-    return max(1, k)
+def fewer_runs(runs: int, places: int, similar: float) -> float:
+    """The chance that ``places`` shingles of two sets, each common to both with
+    the chance ``similar``, hold fewer than ``runs`` common neighbours."""
+    state = {(0, False): 1.0}
+    for _ in range(places):
+        after: dict[tuple[int, bool], float] = {}
+        for (found, last), p in state.items():
+            for common, q in ((True, similar), (False, 1 - similar)):
+                key = min(found + (common and last), runs), common
+                after[key] = after.get(key, 0.0) + p * q
+        state = after
+    return sum(p for (found, _), p in state.items() if found < runs)
 
 
 def linked_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -137,7 +144,7 @@ def similar_documents(
     ship_package(docs.sparkSession)
     checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    positions = math.ceil(math.log(MISSED) / math.log(1 - percent / 100)) if percent < 100 else 1
+    shared = max(k for k in range(1, WINDOW) if k == 1 or fewer_runs(k, WINDOW, percent / 100) <= MISSED)
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -155,23 +162,28 @@ def similar_documents(
     sets = summary.where("digest is not null and doc_id is not null").groupBy("digest").agg(
         F.min("doc_id").alias("rep"), F.first("n").alias("n"), F.first("window").alias("window")
     )
-    first = sets.select("rep", "n", F.explode("window").alias("shingle"))
-    listed = (
-        first.groupBy("shingle")
+    neighbours = F.transform(
+        F.sequence(F.lit(1), F.size("window") - 1),
+        lambda i: F.struct(i.alias("at"), F.xxhash64(F.element_at("window", i), F.element_at("window", i + 1)).alias("list")),
+    )
+    # Different sets of one or two shingles are never similar enough.
+    first = sets.where("size(window) > 2").select("rep", "n", F.explode(neighbours).alias("p")).select("rep", "n", "p.*")
+    lists = (
+        first.groupBy("list")
         .agg(F.count(F.lit(1)).alias("sets"), F.sum("n").alias("size"), F.bit_xor(F.xxhash64("rep")).alias("who"))
         .where("sets > 1")
         # At most WINDOW lists hold the same sets.
-        .withColumn("head", F.min("shingle").over(Window.partitionBy("who", "sets", "size")) == F.col("shingle"))
+        .withColumn("head", F.min("list").over(Window.partitionBy("who", "sets", "size")) == F.col("list"))
     )
     blocks = F.ceil(F.greatest(F.col("sets") / BLOCK_SETS, F.col("size") / BLOCK_SHINGLES)).cast("int")
-    place = F.struct((F.col("shingle").bitwiseXOR(F.lit(-(2**63)))).alias("order"), "shingle", blocks.alias("blocks"), "head")
-    wanted = F.least(F.lit(least_shared(percent)), F.greatest(F.lit(1), F.ceil(F.least("n", F.lit(WINDOW)) * percent / 100) - 1))
+    seen = F.least("n", F.lit(WINDOW))
+    wanted = F.greatest(F.lit(1), F.least(F.lit(shared), seen - 1 - 2 * F.ceil(seen * (100 - percent) / 100)))
     places = (
-        first.join(listed, "shingle")
+        first.join(lists, "list")
         .groupBy("rep")
-        .agg(F.first("n").alias("n"), F.array_sort(F.collect_list(place)).alias("places"))
+        .agg(F.first("n").alias("n"), F.array_sort(F.collect_list(F.struct("at", "list", blocks.alias("blocks"), "head"))).alias("places"))
         .where(F.size("places") >= wanted)
-        .select(F.col("rep").alias("doc_id"), F.slice(F.filter("places", lambda p: p["head"]), 1, positions).alias("places"))
+        .select(F.col("rep").alias("doc_id"), F.filter("places", lambda p: p["head"]).alias("places"))
     )
 
     def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -182,13 +194,13 @@ def similar_documents(
                 for at in found:
                     block = xxhash.xxh3_64_intdigest(str(doc_id)) % at["blocks"]
                     for other in range(at["blocks"]):
-                        out.append((at["shingle"], min(block, other), max(block, other), doc_id, data))
-            yield pd.DataFrame(out, columns=["shingle", "block", "other", "doc_id", "members"])
+                        out.append((at["list"], min(block, other), max(block, other), doc_id, data))
+            yield pd.DataFrame(out, columns=["list", "block", "other", "doc_id", "members"])
 
-    cell = ["shingle", "block", "other"]
+    cell = ["list", "block", "other"]
     posted = (
         rows.join(places, "doc_id")
-        .mapInPandas(post, "shingle long, block int, other int, doc_id long, members binary")
+        .mapInPandas(post, "list long, block int, other int, doc_id long, members binary")
         .repartition(*cell)
         .sortWithinPartitions(*cell)
     )
