@@ -35,6 +35,7 @@ BITS = 6
 LETTERS = (1 << BITS) - 2  # symbol 0 bounds a word, the last one stands for all rare characters
 RARE = LETTERS + 1
 UNICODE = 0x110000
+BATCH_ROWS = 1000  # texts whose words a worker holds at once
 
 
 def word_counts(docs: DataFrame, id_col: str, text_col: str, train: Column) -> DataFrame:
@@ -45,7 +46,7 @@ def word_counts(docs: DataFrame, id_col: str, text_col: str, train: Column) -> D
     kind = rows.schema["doc_id"].dataType.simpleString()
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, BATCH_ROWS) for b in batches for i in range(0, len(b), BATCH_ROWS)):
             text = pc.ascii_lower(pc.fill_null(batch["text"], ""))
             words = pc.ascii_split_whitespace(text)
             table = pa.table({"row": pc.list_parent_indices(words), "word": pc.list_flatten(words)})
