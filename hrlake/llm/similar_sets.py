@@ -84,6 +84,17 @@ def fewer_runs(runs: int, places: int, similar: float) -> float:
     return sum(p for (found, _), p in state.items() if found < runs)
 
 
+def packed(shingles: np.ndarray) -> bytes:
+    """The upper 48 bits of each hash, plenty to tell the shingles of two texts apart."""
+    return shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    out = np.zeros((len(data) // 6, 8), np.uint8)
+    out[:, 2:] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return out.view("<u8").ravel()
+
+
 def linked_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Pairs of positions that join all sets linked with each other into groups.
 
@@ -139,7 +150,8 @@ def similar_documents(
     Documents are linked when their sets of ``words``-word shingles have an
     intersection of at least ``percent`` of their union. Null texts and texts
     without words are linked with nothing. Rows with one id count as one node.
-    Rows with a null id take part in no link. Other columns are ignored.
+    A row with a null id links nothing, but gets the group of its set if there is
+    one. Other columns are ignored.
     """
     ship_package(docs.sparkSession)
     checkpoint_dir(docs.sparkSession)
@@ -158,7 +170,10 @@ def similar_documents(
                 }
             )
 
-    summary = rows.mapInPandas(summarise, "doc_id long, n long, digest binary, window array<long>").checkpoint()
+    # As text, ids stay whole numbers in pandas even where some are null.
+    named = rows.withColumn("doc_id", F.col("doc_id").cast("string"))
+    summary = named.mapInPandas(summarise, "doc_id string, n long, digest binary, window array<long>")
+    summary = summary.withColumn("doc_id", F.col("doc_id").cast("long")).checkpoint()
     sets = summary.where("digest is not null and doc_id is not null").groupBy("digest").agg(
         F.min("doc_id").alias("rep"), F.first("n").alias("n"), F.first("window").alias("window")
     )
@@ -190,7 +205,7 @@ def similar_documents(
         for batch in batches:
             out = []
             for doc_id, s, found in zip(batch["doc_id"], shingle_sets(batch["text"], words), batch["places"]):
-                data = s.tobytes()
+                data = packed(s)
                 for at in found:
                     block = xxhash.xxh3_64_intdigest(str(doc_id)) % at["blocks"]
                     for other in range(at["blocks"]):
@@ -219,7 +234,7 @@ def similar_documents(
                     done.append(links())
                     key, ids, members = here, [], []
                 ids.append(doc_id)
-                members.append(np.frombuffer(data, np.uint64))
+                members.append(unpacked(data))
             if done:
                 yield pd.concat(done)
         yield links()
