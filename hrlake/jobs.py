@@ -191,9 +191,15 @@ def _valid_extract(spark: SparkSession, root: str) -> DataFrame:
     return load_hr_extract(read_extract(spark, root))[0]
 
 
-def load_hr_extract_job(spark: SparkSession, root: str) -> DataFrame:
-    """Valid extract rows, one per employee number."""
-    return _valid_extract(spark, root)
+def load_hr_extract_job(spark: SparkSession, root: str, quarantine_at: str | None = None) -> DataFrame:
+    """Valid extract rows, one per employee number.
+
+    The other rows are written with their reasons to ``quarantine_at``, or to a
+    new location.
+    """
+    valid, quarantine = load_hr_extract(read_extract(spark, root))
+    quarantine.write.mode("overwrite").parquet(quarantine_at or fresh_location(spark, "quarantine"))
+    return valid
 
 
 def build_departments(spark: SparkSession, root: str) -> DataFrame:
@@ -209,8 +215,13 @@ def build_employees(spark: SparkSession, root: str) -> DataFrame:
     return build.build_employees(_valid_extract(spark, root), hr.departments, hr.job_roles)
 
 
-def open_survey(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return build.open_survey(_hr(spark, root).surveys, as_of)
+def open_survey(
+    spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, surveys_at: str | None = None
+) -> DataFrame:
+    """Open the survey wave of ``as_of`` and write the updated table to
+    ``surveys_at``, or to a new location."""
+    opened = build.open_survey(_hr(spark, root).surveys, as_of)
+    return write_table(opened, surveys_at or fresh_location(spark, "surveys"))
 
 
 def build_survey_responses(

@@ -220,8 +220,9 @@ WHERE j.score * m.n < m.total
 
 def responders_without_review(hr: HR) -> DataFrame:
     """Distinct responding employee ids that never appear in reviews (NULL = NULL)."""
-    responders = hr.survey_responses.select("employee_id")
-    reviewed = hr.performance_reviews.select("employee_id")
+    # Reduced to distinct ids in every task first, so a frequent one meets itself once.
+    responders = hr.survey_responses.select("employee_id").distinct()
+    reviewed = hr.performance_reviews.select("employee_id").distinct()
     return responders.subtract(reviewed)
 
 

@@ -28,7 +28,7 @@ REPORT_THREADS = 4
 
 def _write_small(df: DataFrame, path: str) -> None:
     """Write a report of a few rows as one JSON-lines file."""
-    df.coalesce(1).write.mode("overwrite").json(path)
+    df.coalesce(1).write.mode("overwrite").option("ignoreNullFields", False).json(path)
 
 
 def hr_analysis_report(hr: HR, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -23,7 +23,7 @@ from hrlake.model import DEFAULT_AS_OF, SCHEMAS, TABLES
 from hrlake.operators import build
 from hrlake.operators.quality import audit_constraints
 from hrlake.sources.extract import check_extract, split_checked
-from hrlake.sources.snapshot import append_table, conform, has_table
+from hrlake.sources.snapshot import append_rows, conform, has_table
 from hrlake.sources.tables import HR, table_path
 
 
@@ -104,7 +104,7 @@ def build_hr_database(
             lambda: build.build_survey_responses(valid, staff, surveys, as_of, seed),
         ),
         lambda: snap.step(
-            "performance_reviews", lambda: build.build_baseline_reviews(valid, staff, as_of, seed)
+            "stage_baseline_reviews", lambda: build.build_baseline_reviews(valid, staff, as_of, seed)
         ),
         lambda: snap.step(
             "employee_training", lambda: build.expand_training(valid, staff, programs, as_of, seed)
@@ -116,13 +116,13 @@ def build_hr_database(
     )
     employees = snap.step("employees", lambda: build.backfill_job_id(named, valid, job_roles))
 
-    # The history is computed against the reviews as stored now, so after a
-    # stop it holds exactly the rows still missing; it is written on its own
-    # before the append so the append never reads the table it grows.
-    added = build.append_review_history(employees, snap.read("performance_reviews"), as_of, seed)
-    pending = snap.path("stage_review_history")
-    added.write.mode("overwrite").parquet(pending)
-    append_table(snap.read("stage_review_history", like="performance_reviews"), snap.path("performance_reviews"))
+    # The reviews are written once, from two finished steps, so a rerun after a
+    # stop at any point gives every review the same id.
+    baseline = snap.read("stage_baseline_reviews")
+    history = snap.step(
+        "stage_review_history", lambda: build.append_review_history(employees, baseline, as_of, seed)
+    )
+    snap.step("performance_reviews", lambda: append_rows(baseline, history, "performance_reviews"))
 
     hr = HR.at(spark, snap.folder)
     snap.step("audit", lambda: audit_constraints(hr))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Reports whose size is bounded by departments, months or measures are
 # written as one file; the employee-level table stays split across files
@@ -14,23 +15,31 @@ SMALL_REPORTS = ("dept_kpis", "performance_trend_monthly", "correlations")
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write ``df`` as CSV with a header line; NULL is an empty field and dates
-    are yyyy-MM-dd."""
+    """Write ``df`` as CSV with a header line; NULL is an empty field, empty text
+    is ``""``, dates are yyyy-MM-dd, and texts keep their outer spaces."""
     out = df.coalesce(1) if single_file else df
     (
         out.write.mode("overwrite")
         .option("header", True)
         .option("nullValue", "")
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", "yyyy-MM-dd")
         .csv(path)
     )
 
 
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of a report written by ``write_csv``; a text may hold line breaks."""
+    # With the default for NULL, empty text would be read as NULL too.
+    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"').option("nullValue", "\0")
+    return reader.schema(schema).csv(path)
+
+
 def count_csv_rows(df: DataFrame, path: str) -> DataFrame:
-    """Data lines of a CSV report written by ``write_csv``, headers excluded."""
-    spark = df.sparkSession
-    back = spark.read.option("header", True).schema(df.schema).csv(path)
-    return back.agg(F.count(F.lit(1)).alias("rows"))
+    """Data rows of a CSV report written by ``write_csv``, headers excluded."""
+    return read_csv(df.sparkSession, path, df.schema).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def export_analysis_csvs(

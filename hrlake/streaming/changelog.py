@@ -3,10 +3,10 @@
 A streaming aggregation in update mode emits, for each micro-batch, the
 current row of every key that changed. ``ChangeLog`` stores each batch's rows
 in its own folder, ``<path>/batch=<id>``, and reading the table resolves each
-key to its row from the newest batch. The cost of a batch is proportional to
-the keys it changed, not to the size of the table, and a batch replayed
-after a restart finds its folder complete and writes nothing, so the table
-is exactly-once together with the query checkpoint.
+key to its row from the newest complete batch. The cost of a batch is
+proportional to the keys it changed, not to the size of the table. A batch
+replayed after a stop, during its write or before its commit, is written anew
+in place of what it left, so each batch counts once.
 """
 
 from __future__ import annotations
@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hrlake.model import SCHEMAS
-from hrlake.session import checkpoint_dir
-from hrlake.sources.snapshot import has_table
 
 
 class ChangeLog:
@@ -26,14 +24,17 @@ class ChangeLog:
         self.keys = keys
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        target = f"{self.path}/batch={int(batch_id)}"
-        if has_table(batch.sparkSession, target):
-            return
-        batch.write.mode("errorifexists").parquet(target)
+        batch.write.mode("overwrite").parquet(f"{self.path}/batch={int(batch_id)}")
+
+    def complete_batches(self, spark: SparkSession) -> list[str]:
+        """The folders of the batches whose write has ended."""
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/batch=*/_SUCCESS")
+        found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(folder)
+        return sorted(f.getPath().getParent().toString() for f in found or [])
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table: each key's row from the newest batch that changed it."""
-        log = spark.read.parquet(self.path)
+        log = spark.read.option("basePath", self.path).parquet(*self.complete_batches(spark))
         values = [c for c in log.columns if c not in self.keys and c != "batch"]
         latest = F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch"))
         return log.groupBy(*self.keys).agg(latest.alias("_row")).select(*self.keys, "_row.*")
@@ -71,10 +72,9 @@ def run_until_caught_up(
     """Process every row available now in update mode into ``sink``, then stop.
 
     Restarting with the same ``checkpoint`` resumes after the last committed
-    batch.
+    batch. By default it lies beside the batches, so each result has its own.
     """
-    spark = stream.sparkSession
-    location = checkpoint or f"{checkpoint_dir(spark).rstrip('/')}/stream-{name}"
+    location = checkpoint or f"{sink.path}/_checkpoint"
     query = (
         stream.writeStream.outputMode("update")
         .foreachBatch(sink.write_batch)

@@ -8,6 +8,7 @@ import os
 import pyarrow.parquet as pq
 
 from hrlake.operators import reports as rep
+from hrlake.sources import csv_export
 from hrlake.sources.tables import HR
 from hrlake.streaming import kpis
 
@@ -57,3 +58,29 @@ def test_department_stream_matches_batch(spark, odd, tmp_path):
         spark, str(landing), hr.employees, hr.departments, str(tmp_path / "out"), str(tmp_path / "ck"), 2
     )
     assert_same_rows(got.collect(), rep.department_sentiment(hr).collect())
+
+
+def test_stream_resumes_after_a_stop_before_commit_and_during_a_write(spark, odd, tmp_path):
+    src, landing = os.path.join(odd, "performance_reviews.parquet"), tmp_path / "landing"
+    _land(src, landing, range(0, 4), 4)
+    out = tmp_path / "monthly"
+    want = kpis.stream_monthly_performance(spark, str(landing), str(out), files_per_trigger=2).collect()
+    last = max((out / "_checkpoint" / "commits").glob("[0-9]*"), key=lambda f: int(f.name))
+    for half_written in (False, True):
+        last.unlink()  # as if the query had stopped before the commit
+        last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+        if half_written:
+            (out / f"batch={last.name}" / "_SUCCESS").unlink()
+        got = kpis.stream_monthly_performance(spark, str(landing), str(out), files_per_trigger=2)
+        assert_same_rows(got.collect(), want)
+    other = kpis.stream_monthly_performance(spark, str(landing), str(tmp_path / "other"))
+    assert_same_rows(other.collect(), want)
+
+
+def test_reports_keep_texts_as_they_are(spark, tmp_path):
+    rows = [("Finance ", 1), (" a \"b\", c", 2), ("two\nlines", 3), (None, 4), ("", 5)]
+    df = spark.createDataFrame(rows, "t string, n int")
+    csv_export.write_csv(df, str(tmp_path / "t.csv"))
+    back = csv_export.read_csv(spark, str(tmp_path / "t.csv"), df.schema)
+    assert_same_rows(back.collect(), rows)
+    assert csv_export.count_csv_rows(df, str(tmp_path / "t.csv")).first().rows == 5
