@@ -24,6 +24,8 @@ from hrlake.functions.exprs import draw, pick
 from hrlake.model import DEFAULT_AS_OF, SCHEMAS
 from hrlake.operators.joins import bounded_broadcast
 from hrlake.operators.numbering import dense_number
+from hrlake.session import fresh_location
+from hrlake.sources.snapshot import write_table
 
 DEFAULT_SEED = 42
 
@@ -49,22 +51,23 @@ def _known(valid: DataFrame, employees: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------- lookups
 
 
+def _distinct_texts(raw: DataFrame, column: str, name: str) -> DataFrame:
+    """The distinct texts of ``column``, stored so that the extract is read only once."""
+    texts = raw.select(F.col(column).alias(name)).where(F.col(name).isNotNull()).distinct()
+    return write_table(texts, fresh_location(raw.sparkSession, name))
+
+
 def build_departments(raw: DataFrame) -> DataFrame:
     """Distinct non-null Department texts, exactly as given, numbered in
     code-point order."""
-    names = raw.select(F.col("Department").alias("department_name")).where(
-        F.col("department_name").isNotNull()
-    ).distinct()
-    return dense_number(names, ["department_name"], "department_id", small=True).select(
+    return dense_number(_distinct_texts(raw, "Department", "department_name"), ["department_name"], "department_id", small=True).select(
         "department_id", "department_name"
     )
 
 
 def build_job_roles(raw: DataFrame) -> DataFrame:
     """Distinct non-null JobRole texts, exactly as given, numbered in code-point order."""
-    titles = raw.select(F.col("JobRole").alias("job_title")).where(
-        F.col("job_title").isNotNull()
-    ).distinct()
+    titles = _distinct_texts(raw, "JobRole", "job_title")
     return dense_number(titles, ["job_title"], "job_id", small=True).select("job_id", "job_title")
 
 
@@ -215,7 +218,7 @@ def assign_reviewers(
     dept = numbered.groupBy("department_id").agg(
         F.min("_g").alias("_g0"), F.count(F.lit(1)).alias("_n")
     )
-    levels = staffed.where(F.col("job_level").isNotNull()).groupBy("department_id", "job_level").agg(
+    levels = numbered.where(F.col("job_level").isNotNull()).groupBy("department_id", "job_level").agg(
         F.count(F.lit(1)).alias("_c")
     )
     # One row per (department, level): the running count of higher levels is small.
@@ -226,8 +229,8 @@ def assign_reviewers(
         "department_id", "job_level", F.coalesce(F.sum("_c").over(higher), F.lit(0)).alias("_s")
     )
     placed = (
-        numbered.join(dept, "department_id")
-        .join(seniors, ["department_id", "job_level"], "left")
+        numbered.join(bounded_broadcast(dept), "department_id")
+        .join(bounded_broadcast(seniors), ["department_id", "job_level"], "left")
         .select(
             "employee_id",
             "department_id",

@@ -54,11 +54,19 @@ def training_completion_by_program(hr: HR) -> DataFrame:
     """Enrolments per program title by completion status ('Completed',
     'In Progress', 'Not Started', exact text), and the completed share;
     titles without enrolments give zeros and a NULL share."""
-    per_program = dedupe(hr.employee_training, "record_id").groupBy("training_id").agg(
+    status = F.col("completion_status")
+    enrolled = hr.employee_training.select(
+        "record_id",
+        "training_id",
+        (status == "Completed").alias("completed"),
+        (status == "In Progress").alias("in_progress"),
+        (status == "Not Started").alias("not_started"),
+    )
+    per_program = dedupe(enrolled, "record_id").groupBy("training_id").agg(
         F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("completion_status") == "Completed").alias("c"),
-        F.count_if(F.col("completion_status") == "In Progress").alias("i"),
-        F.count_if(F.col("completion_status") == "Not Started").alias("s"),
+        F.count_if("completed").alias("c"),
+        F.count_if("in_progress").alias("i"),
+        F.count_if("not_started").alias("s"),
     )
     programs = bounded_broadcast(hr.training_programs.select("training_id", "title"))
     g = programs.join(per_program, "training_id", "left").groupBy("title").agg(
@@ -155,12 +163,15 @@ FROM g, h ORDER BY survey_id
 def benefit_enrollment_trend(hr: HR) -> DataFrame:
     """Benefit enrolments per month of enrollment_date and benefit name, with
     those whose status is exactly 'Active' and exactly 'Cancelled'."""
-    per = dedupe(hr.employee_benefits, "record_id").groupBy(
-        F.trunc("enrollment_date", "month").alias("month"), "benefit_id"
-    ).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("status") == "Active").alias("a"),
-        F.count_if(F.col("status") == "Cancelled").alias("c"),
+    enrolled = hr.employee_benefits.select(
+        "record_id",
+        "benefit_id",
+        F.trunc("enrollment_date", "month").alias("month"),
+        (F.col("status") == "Active").alias("active"),
+        (F.col("status") == "Cancelled").alias("cancelled"),
+    )
+    per = dedupe(enrolled, "record_id").groupBy("month", "benefit_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("active").alias("a"), F.count_if("cancelled").alias("c")
     )
     names = bounded_broadcast(hr.benefits.select("benefit_id", "benefit_name"))
     return (
@@ -192,19 +203,16 @@ def engagement_change(hr: HR) -> DataFrame:
     Both ends are plain min/max aggregates of (date, id, score) structs, so an
     employee with very many responses reduces map-side like any other.
     """
-    r = hr.survey_responses.where(
+    r = hr.survey_responses.select("response_id", "employee_id", "response_date", "engagement_score").where(
         F.col("employee_id").isNotNull() & F.col("engagement_score").isNotNull()
     )
-    ends = r.groupBy("employee_id").agg(
+    ends = dedupe(r, "response_id").groupBy("employee_id").agg(
         F.min(F.struct("response_date", "response_id", "engagement_score")).alias("first"),
         F.max(F.struct("response_date", "response_id", "engagement_score")).alias("last"),
-    )
-    counted = dedupe(r, "response_id").groupBy("employee_id").agg(
-        F.count(F.lit(1)).alias("responses")
+        F.count(F.lit(1)).alias("responses"),
     )
     return (
         ends.join(hr.employees.select("employee_id"), "employee_id")
-        .join(counted, "employee_id")
         .select(
             "employee_id",
             F.col("first.response_date").alias("first_date"),

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from hrlake.functions.exprs import dedupe, full_name, latest, mean2, pct2
 from hrlake.model import DEFAULT_AS_OF
-from hrlake.operators.joins import bounded_broadcast
+from hrlake.operators.joins import LOOKUP_MAX_ROWS, bounded_broadcast
 from hrlake.sources.tables import HR
 
 
@@ -201,7 +201,10 @@ def below_department_average(hr: HR) -> DataFrame:
     )
     reviews = dedupe(hr.performance_reviews, "review_id").select("employee_id", "score")
     scored = reviews.where(F.col("score").isNotNull()).join(staff, "employee_id")
-    return scored.join(bounded_broadcast(dept_tot), "department_name").where(
+    # There are no more means than departments, so their number is checked, not the means'.
+    small = hr.departments.limit(LOOKUP_MAX_ROWS + 1).count() <= LOOKUP_MAX_ROWS
+    means = F.broadcast(dept_tot) if small else dept_tot
+    return scored.join(means, "department_name").where(
         F.col("score").cast("long") * F.col("n") < F.col("total")
     ).select("employee_id", full_name().alias("full_name"), "department_name", "score")
 
@@ -325,8 +328,10 @@ GROUP BY p.title ORDER BY enrollments DESC, title LIMIT 5
 
 def benefit_adoption(hr: HR) -> DataFrame:
     """Total and active enrolments and active share per benefit name."""
-    per_benefit = dedupe(hr.employee_benefits, "record_id").groupBy("benefit_id").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("status") == "Active").alias("a")
+    # Without texts, repeated rows are found by hashing instead of sorting.
+    enrolled = hr.employee_benefits.select("record_id", "benefit_id", (F.col("status") == "Active").alias("active"))
+    per_benefit = dedupe(enrolled, "record_id").groupBy("benefit_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("active").alias("a")
     )
     benefits = bounded_broadcast(hr.benefits.select("benefit_id", "benefit_name"))
     return (
