@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hrlake.model import DEFAULT_AS_OF
-from hrlake.operators import build, insights, numbering, quality, stats
+from hrlake.model import DEFAULT_AS_OF, SCHEMAS
+from hrlake.operators import build, insights, numbering, quality, risk, stats, trends
 from hrlake.operators import features as feat
 from hrlake.operators import reports as rep
 from hrlake.operators import sql as sqlrun
-from hrlake.plans import analysis, database
+from hrlake.plans import analysis, constraints, database
 from hrlake.session import fresh_location
 from hrlake.sources import csv_export, snapshot
 from hrlake.sources.extract import load_hr_extract
@@ -290,22 +290,27 @@ def sample_review_months(
 
 
 def append_review_history(
-    spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, seed: int = build.DEFAULT_SEED
+    spark: SparkSession,
+    root: str,
+    as_of: str = DEFAULT_AS_OF,
+    seed: int = build.DEFAULT_SEED,
+    reviews_at: str | None = None,
 ) -> DataFrame:
-    """Append generated history to a copy of the reviews table; return the added rows.
+    """Generate missing review history and return the added rows.
 
-    The added rows are written on their own first, so appending them cannot
-    change what was computed, and a rerun against the appended table adds
-    nothing.
+    With ``reviews_at``, a reviews table, its history is completed and the rows
+    are appended to it; running again adds nothing. Otherwise the reviews at
+    ``root`` stay untouched and the added rows are a table of their own.
     """
     hr = _hr(spark, root)
-    reviews_at = fresh_location(spark, "performance_reviews")
-    reviews = write_table(hr.performance_reviews, reviews_at)
+    reviews = spark.read.schema(SCHEMAS["performance_reviews"]).parquet(reviews_at) if reviews_at else hr.performance_reviews
+    # Written on their own first, so that appending them can't change what was computed.
     added = write_table(
         build.append_review_history(hr.employees, reviews, as_of, seed),
         fresh_location(spark, "review_history"),
     )
-    append_table(added, reviews_at)
+    if reviews_at:
+        append_table(added, reviews_at)
     return added
 
 
@@ -329,6 +334,11 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return quality.table_row_counts(_hr(spark, root))
 
 
+def enforce_constraints(spark: SparkSession, root: str) -> DataFrame:
+    """Store the tables at ``root`` in a new location without rows that break a rule."""
+    return constraints.enforce_constraints(_hr(spark, root), fresh_location(spark, "constrained"))
+
+
 def employee_preview(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     return quality.employee_preview(_hr(spark, root), n)
 
@@ -362,7 +372,7 @@ def extract_to_reports(
 def export_analysis_csvs(spark: SparkSession, root: str) -> DataFrame:
     """Write the four chart tables of the tables at ``root`` as CSV reports."""
     hr = _hr(spark, root)
-    features = feat.employee_features(hr)
+    features = write_table(feat.employee_features(hr), fresh_location(spark, "features"))
     return csv_export.export_analysis_csvs(
         fresh_location(spark, "hr-csv"),
         features,
@@ -448,3 +458,24 @@ def leaver_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def manager_span(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return insights.manager_span(_hr(spark, root), as_of)
+
+
+def attrition_risk(spark: SparkSession, root: str) -> DataFrame:
+    features = write_table(feat.employee_features(_hr(spark, root)), fresh_location(spark, "features"))
+    return risk.attrition_risk(features)
+
+
+def training_impact(spark: SparkSession, root: str) -> DataFrame:
+    return trends.training_impact(_hr(spark, root))
+
+
+def department_performance_trend(spark: SparkSession, root: str) -> DataFrame:
+    return trends.department_performance_trend(_hr(spark, root))
+
+
+def department_engagement_trend(spark: SparkSession, root: str) -> DataFrame:
+    return trends.department_engagement_trend(_hr(spark, root))
+
+
+def benefit_enrollments_by_department(spark: SparkSession, root: str) -> DataFrame:
+    return trends.benefit_enrollments_by_department(_hr(spark, root))

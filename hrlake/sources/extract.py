@@ -22,12 +22,20 @@ from hrlake.model import RAW_COLUMNS, RAW_SCHEMA
 
 def read_extract_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the extract from CSV with a header, applying the declared schema and
-    failing on malformed rows instead of silently nulling them."""
+    failing on malformed rows instead of silently nulling them.
+
+    An empty field is NULL and ``""`` is empty text; quoted texts may hold
+    quotes, written twice, and line breaks.
+    """
     return (
         spark.read.schema(RAW_SCHEMA)
         .option("header", True)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
+        .option("multiLine", True)
+        .option("escape", '"')
+        # With the default for NULL, empty text would be read as NULL too.
+        .option("nullValue", "\0")
         .csv(path)
     )
 

@@ -8,7 +8,7 @@ import pytest
 
 from hrlake import jobs
 from hrlake.operators import features as feat
-from hrlake.operators import insights, stats
+from hrlake.operators import insights, stats, trends
 from hrlake.operators import reports as rep
 
 from conftest import assert_same_rows, duck
@@ -52,6 +52,10 @@ ORDERED = {
     "engagement_change": False,
     "leaver_profile": True,
     "manager_span": False,
+    "training_impact": False,
+    "department_performance_trend": False,
+    "department_engagement_trend": False,
+    "benefit_enrollments_by_department": False,
 }
 
 SQL = {
@@ -93,6 +97,10 @@ SQL = {
     "engagement_change": insights.ENGAGEMENT_CHANGE_SQL,
     "leaver_profile": feat.LEAVER_PROFILE_SQL,
     "manager_span": insights.MANAGER_SPAN_SQL,
+    "training_impact": trends.TRAINING_IMPACT_SQL,
+    "department_performance_trend": trends.DEPARTMENT_PERFORMANCE_TREND_SQL,
+    "department_engagement_trend": trends.DEPARTMENT_ENGAGEMENT_TREND_SQL,
+    "benefit_enrollments_by_department": trends.BENEFIT_ENROLLMENTS_BY_DEPARTMENT_SQL,
 }
 
 
