@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hrlake.llm.text import ascii_lower, present
+from hrlake.session import checkpoint_dir
 
 
 def exact_duplicates(
@@ -61,7 +62,25 @@ def exact_duplicates(
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` without the copies, all columns kept."""
-    answers = exact_duplicates(docs, id_col, text_col)
-    dropped = answers.where(~F.col("kept")).select(F.col("doc_id").alias(id_col))
-    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+    """One row of ``docs`` for each text, with all columns: the row with the smallest id.
+
+    Of several rows with that id and text, any one stays. Rows that share an id
+    but not their text are judged each on its own.
+    """
+    checkpoint_dir(docs.sparkSession)
+    changed = (
+        exact_duplicates(docs, id_col, text_col)
+        .groupBy(F.col("doc_id").alias("known_id"), F.col("text_sha256").alias("known_text"))
+        .agg(F.first("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
+        .where("not kept or rows > 1")
+        .checkpoint()
+    )
+    rows = docs.select(
+        F.struct("*").alias("row"),
+        F.col(id_col).alias("row_id"),
+        F.sha2(ascii_lower(present(text_col)).cast("binary"), 256).alias("row_text"),
+    )
+    same = F.col("row_id").eqNullSafe(F.col("known_id")) & (F.col("row_text") == F.col("known_text"))
+    single = rows.join(changed, same, "left_anti")
+    repeated = rows.join(changed.where("kept"), same, "left_semi").dropDuplicates(["row_id", "row_text"])
+    return single.unionByName(repeated).select("row.*")

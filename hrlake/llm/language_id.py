@@ -122,19 +122,22 @@ def fit(counts: list[tuple[np.ndarray, np.ndarray]], labels: list[str], dim: int
 def train_language_model(
     labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = 600
 ) -> LanguageModel:
-    """Fit a model on about ``per_language`` rows of each language, chosen by a
-    hash of the text, however many there are. Texts count whole. Rows without a
-    language or a letter teach nothing. Only hits by slot reach the driver.
+    """Fit a model on about ``per_language`` distinct texts of each language, chosen
+    by a hash of the text, however many there are and however often each is
+    repeated. Texts count whole. Rows without a language or a letter teach
+    nothing. Only hits by slot reach the driver.
     """
     ship_package(labelled.sparkSession)
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         "lang is not null and text rlike '\\\\p{L}'"
     )
-    known = labelled.where(F.col(lang_col).isNotNull()).groupBy(F.col(lang_col)).count().collect()
+    known = rows.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text"))).collect()
     if not known:
         return fit([], [])
     share = F.create_map(*[F.lit(x) for lang, n in known for x in (lang, min(1.0, per_language / n))])
-    chosen = rows.where((F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)) < F.element_at(share, F.col("lang")))
+    chosen = rows.where(
+        (F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / (1 << 40)) < F.element_at(share, F.col("lang"))
+    ).distinct()
 
     def hit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
