@@ -20,13 +20,13 @@ from hrlake.session import fresh_location
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts in no language that the labelled documents teach."""
+    """Drop texts in no language that the labelled documents teach, and rows without an id."""
     predict = language_predictor(train_language_model(docs))
     return docs.where(F.col("doc_id").isNotNull() & predict("text")["accepted"])
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of those with the same text."""
+    """Keep one row of each text, that with the smallest id."""
     return drop_exact_duplicates(docs)
 
 
