@@ -4,10 +4,10 @@ A text is a sequence of words and one end. The counts of words, less a
 discount, are interpolated with a model of their spelling, in which each
 character is predicted from the three before it. Both levels use modified
 Kneser-Ney discounts. Spark counts the words, then the n-grams inside the
-distinct words. The alphabet is limited to 63 symbols of six
-bits, so an n-gram is a number below 2**24 and the model can't outgrow about
-200 MB, however large the corpus. It is stored as sorted arrays of these
-numbers; every executor fetches the file once and its workers memory-map it.
+distinct words. Every character counts as itself, in any alphabet. The model
+is stored as sorted arrays of 64-bit hashes and grows with the distinct n-grams
+of characters; every executor fetches the files once and its workers
+memory-map them.
 Each distinct word is scored once.
 """
 
@@ -31,9 +31,6 @@ from hrlake.llm.text import ship_package
 from hrlake.session import checkpoint_dir
 
 ORDER = 4
-BITS = 6
-LETTERS = (1 << BITS) - 2  # symbol 0 bounds a word, the last one stands for all rare characters
-RARE = LETTERS + 1
 UNICODE = 0x110000
 BATCH_ROWS = 1000  # texts whose words a worker holds at once
 
@@ -72,88 +69,80 @@ def word_counts(docs: DataFrame, id_col: str, text_col: str, train: Column) -> D
     return rows.mapInArrow(count, f"doc_id {kind}, word string, n long, learn boolean")
 
 
-def _symbols(words: list[str], letters: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-    """Symbols of all words, three bounds before each and one after; and the start of each word."""
+def _ngrams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The last four characters up to each character and the end of all words, and
+    where each word's begin. A word is bounded by zeros."""
     pad = "\0" * (ORDER - 1)
     text = "".join([f"{pad}{w.replace(chr(0), chr(UNICODE - 1))}\0" for w in words])
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
-    table = np.full(UNICODE, RARE, np.uint8)
-    table[list(letters)] = list(letters.values())
-    table[0] = 0
-    starts = np.cumsum([0] + [len(w) + ORDER for w in words])[:-1]
-    return table[codes].astype(np.uint32), starts
-
-
-def _ngrams(symbols: np.ndarray) -> np.ndarray:
-    """The n-gram of highest order that ends at each place from the fourth on."""
-    key = np.zeros(len(symbols) - ORDER + 1, np.uint32)
-    for i in range(ORDER):
-        key = key << np.uint32(BITS) | symbols[i : len(symbols) - ORDER + 1 + i]
+    lengths = np.array([len(w) + 1 for w in words])
+    starts = np.cumsum(lengths) - lengths
+    places = np.arange(lengths.sum()) + np.repeat(np.arange(len(words)) * (ORDER - 1), lengths)
+    return np.lib.stride_tricks.sliding_window_view(codes, ORDER)[places], starts
+
+
+def _keys(grams: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each row of characters."""
+    key = np.full(len(grams), grams.shape[1] + 1, np.uint64)
+    for column in grams.T:
+        key = (key ^ column) * np.uint64(0x9E3779B97F4A7C15)
+        key ^= key >> np.uint64(29)
     return key
 
 
-def _inside(lengths: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Places of the n-grams that predict a character or the end of each word."""
-    first = np.repeat(starts, lengths + 1)
-    return first + np.arange(len(first)) - np.repeat(np.cumsum(lengths + 1) - lengths - 1, lengths + 1)
-
-
 class SpellingModel:
-    """Interpolated probabilities and back-off weights by n-gram, as sorted arrays."""
+    """Interpolated probabilities and back-off weights by the hash of the n-gram, as sorted arrays."""
 
     def __init__(self, arrays: dict[str, np.ndarray]) -> None:
         self.arrays = arrays
-        self.letters = {int(code): i + 1 for i, code in enumerate(arrays["letters"])}
 
     @classmethod
-    def of_counts(cls, keys: np.ndarray, counts: np.ndarray, letters: np.ndarray) -> SpellingModel:
-        """From the distinct n-grams of highest order, sorted, and how often each occurs."""
-        levels = {ORDER: (keys.astype(np.uint32), counts.astype(np.float64))}
-        for n in range(ORDER - 1, 0, -1):  # lower orders count the distinct symbols before them
-            lower, kinds = np.unique(levels[n + 1][0] & np.uint32((1 << BITS * n) - 1), return_counts=True)
-            levels[n] = (lower, kinds.astype(np.float64))
-        arrays = {"letters": letters}
-        symbols = len(letters) + 2
+    def of_counts(cls, grams: np.ndarray, counts: np.ndarray) -> SpellingModel:
+        """From the distinct n-grams of highest order, a row each, and how often each occurs."""
+        levels = {ORDER: (grams, counts.astype(np.float64))}
+        for n in range(ORDER - 1, 0, -1):  # lower orders count the distinct characters before them
+            longer = levels[n + 1][0][:, 1:]
+            _, first, kinds = np.unique(_keys(longer), return_index=True, return_counts=True)
+            levels[n] = (longer[first], kinds.astype(np.float64))
+        arrays: dict[str, np.ndarray] = {}
         for n in range(1, ORDER + 1):
             grams, c = levels[n]
             often = [float((c == i).sum()) for i in range(5)]
             y = often[1] / max(1.0, often[1] + 2 * often[2])
             cut = [0.0] + [min(max(i - (i + 1) * y * often[i + 1] / max(1.0, often[i]), 0.0), i) for i in (1, 2, 3)]
             discount = np.array(cut)[np.minimum(c, 3).astype(int)]
-            contexts, which = np.unique(grams >> np.uint32(BITS), return_inverse=True)
+            contexts, which = np.unique(_keys(grams[:, :-1]), return_inverse=True)
             total = np.bincount(which, c, len(contexts))
             backoff = np.bincount(which, discount, len(contexts)) / np.maximum(total, 1)
-            shorter = np.full(len(grams), 1 / symbols) if n == 1 else cls(arrays)._chance(grams & np.uint32((1 << BITS * (n - 1)) - 1), n - 1)
-            arrays[f"grams{n}"] = grams
-            arrays[f"chance{n}"] = (c - discount) / total[which] + backoff[which] * shorter
+            chance = (c - discount) / total[which] + backoff[which] * cls(arrays)._chance(grams[:, 1:])
+            keys = _keys(grams)
+            order = np.argsort(keys)
+            arrays[f"grams{n}"], arrays[f"chance{n}"] = keys[order], chance[order]
             arrays[f"contexts{n}"], arrays[f"backoff{n}"] = contexts, backoff
         return cls(arrays)
 
-    def _chance(self, grams: np.ndarray, n: int) -> np.ndarray:
-        if n == 0:
-            return np.full(len(grams), 1 / (len(self.letters) + 2))
-        known, at = _find(self.arrays[f"grams{n}"], grams)
+    def _chance(self, grams: np.ndarray) -> np.ndarray:
+        n = grams.shape[1]
+        if n == 0 or not self.arrays:
+            return np.full(len(grams), 1 / UNICODE)
+        known, at = _find(self.arrays[f"grams{n}"], _keys(grams))
         out = np.ones(len(grams))
         out[known] = self.arrays[f"chance{n}"][at[known]]
         if not known.all():
             rest = grams[~known]
-            seen, at = _find(self.arrays[f"contexts{n}"], rest >> np.uint32(BITS))
+            seen, at = _find(self.arrays[f"contexts{n}"], _keys(rest[:, :-1]))
             weight = np.ones(len(rest))
             weight[seen] = self.arrays[f"backoff{n}"][at[seen]]
-            out[~known] = weight * self._chance(rest & np.uint32((1 << BITS * (n - 1)) - 1), n - 1)
+            out[~known] = weight * self._chance(rest[:, 1:])
         return out
 
     def log10(self, words: list[str]) -> np.ndarray:
         """The log-probability of each word, its end included."""
         if not words:
             return np.zeros(0)
-        symbols, starts = _symbols(words, self.letters)
-        lengths = np.array([len(w) for w in words])
-        grams = _ngrams(symbols)[_inside(lengths, starts)]
-        distinct, which = np.unique(grams, return_inverse=True)
-        chance = np.log10(np.maximum(self._chance(distinct, ORDER), 1e-300))
-        rare = np.where(distinct & np.uint32(RARE) == RARE, np.log10(UNICODE), 0.0)  # which rare character it is
-        return np.add.reduceat((chance - rare)[which], np.cumsum(lengths + 1) - lengths - 1)
+        grams, starts = _ngrams(words)
+        _, first, which = np.unique(_keys(grams), return_index=True, return_inverse=True)
+        return np.add.reduceat(np.log10(np.maximum(self._chance(grams[first]), 1e-300))[which], starts)
 
     def save(self, folder: Path, name: str) -> list[Path]:
         """Write a file for each array; the files."""
@@ -183,40 +172,28 @@ def _mapped(name: str) -> SpellingModel:
 def fit_spelling(vocabulary: DataFrame) -> SpellingModel:
     """Fit a model on ``word, c``: the distinct words of a corpus and their counts."""
 
-    def characters(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            text = "".join(batch["word"])
-            codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
-            found, which = np.unique(codes, return_inverse=True)
-            weights = np.repeat(batch["c"].to_numpy(), batch["word"].str.len().to_numpy())
-            yield pd.DataFrame({"code": found.astype(np.int64), "c": np.bincount(which, weights, len(found)).astype(np.int64)})
-
-    frequent = (
-        vocabulary.mapInPandas(characters, "code long, c long")
-        .where("code > 0")
-        .groupBy("code")
-        .agg(F.sum("c").alias("c"))
-        .orderBy(F.desc("c"), "code")
-        .limit(LETTERS)
-        .collect()
-    )
-    letters = np.array(sorted(r["code"] for r in frequent), np.int64)
-    symbol = {int(code): i + 1 for i, code in enumerate(letters)}
-
     def ngrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             words = batch["word"].tolist()
             if not words:
                 continue
-            symbols, starts = _symbols(words, symbol)
-            lengths = np.array([len(w) for w in words])
-            grams, which = np.unique(_ngrams(symbols)[_inside(lengths, starts)], return_inverse=True)
-            weights = np.repeat(batch["c"].to_numpy(), lengths + 1)
-            yield pd.DataFrame({"gram": grams.astype(np.int64), "c": np.bincount(which, weights, len(grams)).astype(np.int64)})
-
-    counted = vocabulary.mapInPandas(ngrams, "gram long, c long").groupBy("gram").agg(F.sum("c").alias("c"))
-    table = counted.toPandas().sort_values("gram")
-    return SpellingModel.of_counts(table["gram"].to_numpy(), table["c"].to_numpy(), letters)
+            grams, starts = _ngrams(words)
+            _, first, which = np.unique(_keys(grams), return_index=True, return_inverse=True)
+            weights = np.repeat(batch["c"].to_numpy(), np.diff(starts, append=len(grams)))
+            halves = grams[first].astype(np.int64)
+            yield pd.DataFrame(
+                {
+                    "head": halves[:, 0] << 32 | halves[:, 1],
+                    "tail": halves[:, 2] << 32 | halves[:, 3],
+                    "c": np.bincount(which, weights, len(first)).astype(np.int64),
+                }
+            )
+
+    counted = vocabulary.mapInPandas(ngrams, "head long, tail long, c long").groupBy("head", "tail").agg(F.sum("c").alias("c"))
+    table = counted.toPandas().sort_values(["head", "tail"])
+    halves = table[["head", "tail"]].to_numpy(np.int64)
+    grams = np.stack([halves[:, 0] >> 32, halves[:, 0], halves[:, 1] >> 32, halves[:, 1]], axis=1).astype(np.uint32)
+    return SpellingModel.of_counts(grams, table["c"].to_numpy())
 
 
 def _share(spark: SparkSession, model: SpellingModel) -> str:
