@@ -52,8 +52,11 @@ _DISGUISED = re.compile(
     re.IGNORECASE | re.ASCII,
 )
 _AT_OR_DOT = re.compile(f"(?P<at>{_AT})|(?P<dot>{_DOT})", re.IGNORECASE | re.ASCII)
-#: What any disguised address has; texts without it skip the search for one.
-_HINT = re.compile(r"[\s\])}>]dot[\s\[({<]|[\[({<]\x20?(?:dot|at|\.)\x20?[\])}>]|\x20@\x20", re.IGNORECASE | re.ASCII)
+#: What precedes "at" in prose about a site, as in "look at example.com", where no name is meant.
+_PROSE = re.compile(
+    r"(?:look(?:s|ed|ing)?|available|found|hosted|located|published|posted|us|it|is|are|here|or|and|see|read)\x20at\x20[^\x20]+\Z",
+    re.IGNORECASE | re.ASCII,
+)
 
 Span = tuple[str, int, int]
 #: A span, and whether it was found under a disguise.
@@ -142,11 +145,14 @@ def _spelled_digits(text: str) -> list[tuple[int, int, str]]:
 
 
 def _at_and_dot(text: str) -> list[tuple[int, int, str]]:
-    return [
-        (*m.span(), "@" if m["at"] else ".")
-        for address in _DISGUISED.finditer(text)
-        for m in _AT_OR_DOT.finditer(text, *address.span())
-    ]
+    found = [m.span() for m in _DISGUISED.finditer(text) if not _PROSE.match(m[0])]
+    taken = 0
+    edits = []
+    for start, end in found:
+        for m in _AT_OR_DOT.finditer(text, max(start, taken), end):
+            edits.append((*m.span(), "@" if m["at"] else "."))
+            taken = m.end()
+    return edits
 
 
 def find_personal_data(text: str | None) -> list[Found]:
@@ -161,8 +167,7 @@ def find_personal_data(text: str | None) -> list[Found]:
     spans: list[Found] = [(*span, False) for span in detect(text)]
     tape = _Tape(text if text.isascii() else _LOOKALIKE.sub(lambda m: LOOKALIKES[m[0]], text))
     tape.replace(_spelled_digits(tape.text))
-    if _HINT.search(tape.text):
-        tape.replace(_at_and_dot(tape.text))
+    tape.replace(_at_and_dot(tape.text))
     if tape.text != text:
         taken = np.zeros(len(text), bool)
         for _, a, b, _ in spans:
