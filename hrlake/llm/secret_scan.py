@@ -11,7 +11,7 @@ that costs most of its own length is reported.
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -35,7 +35,7 @@ SENSITIVE = re.compile(
 )
 #: What each match of ``ASSIGN`` and ``SENSITIVE`` holds, in lower case; a quick test.
 STEMS = ("pass", "pwd", "secret", "token", "api", "key", "credential", "bearer", "authorization", "signature", "salt")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=~-]{16,512}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=~-]{16,}")
 MIXED = re.compile(r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]")  # a number alone is no credential
 CONTEXT = 80  # characters before and after a candidate
 NOVELTY = 0.7  # marginal compressed bytes for each character
@@ -94,17 +94,17 @@ def find_secrets(text: str | None, identifiers: str = IDENTIFIERS) -> list[tuple
     known = sorted((start, end) for _, start, end in spans)
     reach, starts = 0, [start for start, _ in known]
     reaches = [reach := max(reach, end) for _, end in known]
-    seen = 0
-    for word in SENSITIVE.finditer(text) if sensitive else ():
-        for m in CANDIDATE.finditer(text, max(seen, word.start() - CONTEXT), min(len(text), word.end() + CONTEXT + 512)):
-            if m.start() > word.end() + CONTEXT:
-                break
-            seen = m.end()
-            before = bisect_right(starts, m.end() - 1)
-            if before and reaches[before - 1] > m.start():
-                continue
-            if MIXED.search(m[0]) and novelty(text, *m.span(), identifiers) >= NOVELTY:
-                spans.append(("novel", *m.span()))
+    words = [word.span() for word in SENSITIVE.finditer(text)] if sensitive else []
+    ends = [end for _, end in words]
+    for m in CANDIDATE.finditer(text) if words else ():
+        near = bisect_left(ends, m.start() - CONTEXT)  # the first word that isn't too far before
+        if near == len(words) or words[near][0] > m.end() + CONTEXT:
+            continue
+        before = bisect_right(starts, m.end() - 1)
+        if before and reaches[before - 1] > m.start():
+            continue
+        if MIXED.search(m[0]) and novelty(text, *m.span(), identifiers) >= NOVELTY:
+            spans.append(("novel", *m.span()))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
