@@ -52,6 +52,8 @@ _DISGUISED = re.compile(
     re.IGNORECASE | re.ASCII,
 )
 _AT_OR_DOT = re.compile(f"(?P<at>{_AT})|(?P<dot>{_DOT})", re.IGNORECASE | re.ASCII)
+#: Four numbers of an IP address with at least one disguised dot between them.
+_DISGUISED_IP = re.compile(rf"(?<![0-9])[0-9]{{1,3}}(?:(?:{_DOT}|\.)[0-9]{{1,3}}){{3}}(?![0-9])", re.IGNORECASE | re.ASCII)
 #: What precedes "at" in prose about a site, as in "look at example.com", where no name is meant.
 _PROSE = re.compile(
     r"(?:look(?:s|ed|ing)?|available|found|hosted|located|published|posted|us|it|is|are|here|or|and|see|read)\x20at\x20[^\x20]+\Z",
@@ -148,7 +150,7 @@ def _at_and_dot(text: str) -> list[tuple[int, int, str]]:
     found = [m.span() for m in _DISGUISED.finditer(text) if not _PROSE.match(m[0])]
     taken = 0
     edits = []
-    for start, end in found:
+    for start, end in sorted(found + [m.span() for m in _DISGUISED_IP.finditer(text)]):
         for m in _AT_OR_DOT.finditer(text, max(start, taken), end):
             edits.append((*m.span(), "@" if m["at"] else "."))
             taken = m.end()
