@@ -36,7 +36,8 @@ SENSITIVE = re.compile(
 #: What each match of ``ASSIGN`` and ``SENSITIVE`` holds, in lower case; a quick test.
 STEMS = ("pass", "pwd", "secret", "token", "api", "key", "credential", "bearer", "authorization", "signature", "salt")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=~-]{16,}")
-MIXED = re.compile(r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]")  # a number alone is no credential
+LETTER = re.compile(r"[A-Za-z]")  # a number alone is no credential
+WORDLIKE = 0.78  # share of common letter pairs from which letters alone are words
 CONTEXT = 80  # characters before and after a candidate
 NOVELTY = 0.7  # marginal compressed bytes for each character
 #: Identifiers and words common in source code and configuration.
@@ -77,6 +78,17 @@ def novelty(text: str, start: int, end: int, identifiers: str = IDENTIFIERS) ->
     return (size(before + after + text[start:end]) - size(before + after)) / (end - start)
 
 
+@lru_cache(maxsize=4)
+def _letter_pairs(identifiers: str) -> frozenset[str]:
+    return frozenset(a + b for a, b in zip(identifiers.lower(), identifiers[1:].lower()) if (a + b).isalpha())
+
+
+def _is_words(text: str, identifiers: str) -> bool:
+    """Whether letters without a digit or sign are words: a compressor can't tell a long rare word from a random one."""
+    pairs, lower = _letter_pairs(identifiers), text.lower()
+    return text.isalpha() and sum(a + b in pairs for a, b in zip(lower, lower[1:])) >= WORDLIKE * (len(text) - 1)
+
+
 def find_secrets(text: str | None, identifiers: str = IDENTIFIERS) -> list[tuple[str, int, int]]:
     """Spans ``(kind, start, end)`` by start, then kind in the order of ``KINDS``.
 
@@ -103,7 +115,9 @@ def find_secrets(text: str | None, identifiers: str = IDENTIFIERS) -> list[tuple
         before = bisect_right(starts, m.end() - 1)
         if before and reaches[before - 1] > m.start():
             continue
-        if MIXED.search(m[0]) and novelty(text, *m.span(), identifiers) >= NOVELTY:
+        if not LETTER.search(m[0]) or _is_words(re.sub(r"[/_=~+-]", "", m[0]), identifiers):
+            continue
+        if novelty(text, *m.span(), identifiers) >= NOVELTY:
             spans.append(("novel", *m.span()))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
