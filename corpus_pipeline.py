@@ -20,9 +20,15 @@ from hrlake.session import fresh_location
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts in no language that the labelled documents teach, and rows without an id."""
+    """Drop texts in no language that the labelled documents teach.
+
+    A row without an id gets a negative one, the digest of its text, by which
+    the later stages tell it from others.
+    """
     predict = language_predictor(train_language_model(docs))
-    return docs.where(F.col("doc_id").isNotNull() & predict("text")["accepted"])
+    digest = F.xxhash64("text").bitwiseOR(F.lit(-(1 << 63)))
+    named = F.coalesce("doc_id", digest.cast(docs.schema["doc_id"].dataType))
+    return docs.where(predict("text")["accepted"]).withColumn("doc_id", named)
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
