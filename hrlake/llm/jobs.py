@@ -16,8 +16,10 @@ from hrlake.llm.chat import format_chats, learned_text, read_chat
 from hrlake.llm.decontaminate import contained_items
 from hrlake.llm.exact_dedup import exact_duplicates
 from hrlake.llm.language_id import language_predictor, train_language_model
+from hrlake.llm.main_text import main_text
 from hrlake.llm.ngram_lm import score_texts
 from hrlake.llm.packing import pack_documents
+from hrlake.llm.phrases import collocations
 from hrlake.llm.similar_sets import similar_documents
 from hrlake.llm.text import present
 from hrlake.llm.token_count import token_counter
@@ -133,3 +135,13 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The benchmark items that documents contain."""
     return contained_items(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page."""
+    return main_text(spark.read.parquet(f"{folder}/pages.parquet"))
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(_documents(spark, folder))
