@@ -29,7 +29,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+_made: set[str] = set()
+
+
 def fresh_location(spark: SparkSession, kind: str) -> str:
     """A new, unused folder under the shared checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")
-    return f"{base}/{kind}-{uuid.uuid4().hex}"
+    location = f"{base}/{kind}-{uuid.uuid4().hex}"
+    _made.add(location)
+    return location
+
+
+def discard(spark: SparkSession, location: str) -> None:
+    """Remove a folder that ``fresh_location`` named in this run, once nothing reads it any more."""
+    if location not in _made:
+        raise ValueError(f"not a folder made by this run: {location}")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    _made.discard(location)
