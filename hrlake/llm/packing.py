@@ -32,6 +32,8 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: The same for texts without two spaces in a row; it runs in half the time.
 WORDS_SINGLE_SPACED = WORDS.replace(r"|\s+(?!\S)", "")
 two_spaces = re.compile(r"\s\s").search
+#: What the patterns take for white space. Of a run this long they run out of stack.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 END_OF_TEXT = "<|endoftext|>"
 SENTENCE_ENDS = (b".", b"!", b"?", b"\n", b".\n", b"!\n", b"?\n", "。".encode())
 SCHEMA = (
@@ -61,13 +63,21 @@ def _encoder(ranks_path: str) -> tuple[Callable[[str], np.ndarray], np.ndarray]:
     special = {END_OF_TEXT: max(ranks.values()) + 1}
     ends = np.zeros(len(ranks) + 2, bool)
     ends[[rank for token, rank in ranks.items() if token.strip(b" ") in SENTENCE_ENDS]] = True
-    single, any_spaced = (
+    single, any_spaced, spaces = (
         tiktoken.Encoding("bytes", pat_str=words, mergeable_ranks=ranks, special_tokens=special)
-        for words in (WORDS_SINGLE_SPACED, WORDS)
+        for words in (WORDS_SINGLE_SPACED, WORDS, r"\s+")
     )
 
     def encode(text: str) -> np.ndarray:
-        return (any_spaced if two_spaces(text) else single).encode_to_numpy(text, allowed_special="all")
+        if not two_spaces(text):
+            return single.encode_to_numpy(text, allowed_special="all")
+        parts, done = [], 0
+        for run in LONG_SPACE.finditer(text):
+            # The run is one word, without its last character if another word follows.
+            end = run.end() - (run.end() < len(text))
+            parts += [any_spaced.encode_to_numpy(text[done : run.start()], allowed_special="all"), spaces.encode_to_numpy(text[run.start() : end])]
+            done = end
+        return np.concatenate([*parts, any_spaced.encode_to_numpy(text[done:], allowed_special="all")])
 
     return encode, ends
 
