@@ -5,11 +5,12 @@ Beyond those, any long string beside a sensitive word is a candidate. A
 zstandard compressor, primed with common identifiers, compresses the text
 around the candidate with and without it. Identifiers, paths and repeated
 names cost few more bytes; random material can't be compressed, so a candidate
-that costs most of its own length is reported.
+that costs nearly as much as random text of its alphabet and length is reported.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
@@ -39,7 +40,16 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=~-]{16,}")
 LETTER = re.compile(r"[A-Za-z]")  # a number alone is no credential
 WORDLIKE = 0.78  # share of common letter pairs from which letters alone are words
 CONTEXT = 80  # characters before and after a candidate
-NOVELTY = 0.7  # marginal compressed bytes for each character
+NOVELTY = 0.7  # marginal compressed bytes, as a share of those of random text
+#: Alphabets that keys are written in, each with the test of a string over it.
+_LOWER, _UPPER, _DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+ALPHABETS = tuple(
+    (letters, re.compile(f"[{re.escape(letters)}]+"))
+    for letters in (
+        _DIGITS + "abcdef", _DIGITS + "ABCDEF", _LOWER, _UPPER, _LOWER + _DIGITS, _UPPER + _DIGITS, _LOWER + _UPPER,
+        _LOWER + _UPPER + _DIGITS, _LOWER + _UPPER + _DIGITS + "+/_=~-",
+    )
+)
 #: Identifiers and words common in source code and configuration.
 IDENTIFIERS = (
     "access_key account address algorithm api_key application argument array assert async auth authorization await "
@@ -78,6 +88,24 @@ def novelty(text: str, start: int, end: int, identifiers: str = IDENTIFIERS) ->
     return (size(before + after + text[start:end]) - size(before + after)) / (end - start)
 
 
+@lru_cache(maxsize=4096)
+def _random_novelty(letters: str, length: int, identifiers: str) -> float:
+    """What ``novelty`` gives for random text of this length, written in ``letters``."""
+    text = "".join(random.Random(length).choices(letters, k=length))
+    return novelty(text, 0, length, identifiers)
+
+
+def is_novel(text: str, start: int, end: int, identifiers: str = IDENTIFIERS) -> bool:
+    """Whether ``text[start:end]`` is about as new to the compressor as random text.
+
+    A compressor shortens long random text too, if it uses few different
+    letters, so the cost alone says little.
+    """
+    letters = next(letters for letters, over in ALPHABETS if over.fullmatch(text, start, end))
+    length = min(end - start, 4096)  # beyond, the cost of a character stays the same
+    return novelty(text, start, end, identifiers) >= NOVELTY * _random_novelty(letters, length, identifiers)
+
+
 @lru_cache(maxsize=4)
 def _letter_pairs(identifiers: str) -> frozenset[str]:
     return frozenset(a + b for a, b in zip(identifiers.lower(), identifiers[1:].lower()) if (a + b).isalpha())
@@ -94,7 +122,7 @@ def find_secrets(text: str | None, identifiers: str = IDENTIFIERS) -> list[tuple
 
     Offsets count code points, ends are exclusive. An ``assign`` span reaches
     from the name to the end of a value of 8 characters or more. ``novel`` spans
-    lie beside a sensitive word and overlap no other span. A null text has none.
+    lie beside a sensitive word; no other span covers half of one. A null text has none.
     """
     if not text:
         return []
@@ -112,12 +140,12 @@ def find_secrets(text: str | None, identifiers: str = IDENTIFIERS) -> list[tuple
         near = bisect_left(ends, m.start() - CONTEXT)  # the first word that isn't too far before
         if near == len(words) or words[near][0] > m.end() + CONTEXT:
             continue
-        before = bisect_right(starts, m.end() - 1)
-        if before and reaches[before - 1] > m.start():
+        beside = known[bisect_right(reaches, m.start()) : bisect_left(starts, m.end())]
+        if any(2 * (min(end, m.end()) - max(start, m.start())) >= len(m[0]) for start, end in beside):
             continue
         if not LETTER.search(m[0]) or _is_words(re.sub(r"[/_=~+-]", "", m[0]), identifiers):
             continue
-        if novelty(text, *m.span(), identifiers) >= NOVELTY:
+        if is_novel(text, *m.span(), identifiers):
             spans.append(("novel", *m.span()))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
