@@ -142,7 +142,7 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 
 
 def similar_documents(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, words: int = 5
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, words: int = 5, exact: bool = False
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` (size of its set) and
     ``component_id``, the smallest id reachable by links, its own included.
@@ -152,7 +152,13 @@ def similar_documents(
     without words are linked with nothing. Rows with one id count as one node.
     A row with a null id links nothing, but gets the group of its set if there is
     one. Other columns are ignored.
+
+    A pair of just the wanted similarity is overlooked with a chance of
+    ``MISSED``. With ``exact`` none is: sets are then listed by every shingle
+    among their first ones that a similar set can't do without, which takes more
+    lists the longer a text is. At 66 percent or less this always holds.
     """
+    exact = exact or percent <= 66
     ship_package(docs.sparkSession)
     checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
@@ -181,18 +187,20 @@ def similar_documents(
         F.sequence(F.lit(1), F.size("window") - 1),
         lambda i: F.struct(i.alias("at"), F.xxhash64(F.element_at("window", i), F.element_at("window", i + 1)).alias("list")),
     )
-    # Different sets of one or two shingles are never similar enough.
-    first = sets.where("size(window) > 2").select("rep", "n", F.explode(neighbours).alias("p")).select("rep", "n", "p.*")
+    alone = F.transform("window", lambda shingle, i: F.struct((i + 1).alias("at"), shingle.alias("list")))
+    # Without ``exact``, different sets of one or two shingles are never similar enough.
+    listed = sets if exact else sets.where("size(window) > 2")
+    first = listed.select("rep", "n", F.explode(alone if exact else neighbours).alias("p")).select("rep", "n", "p.*")
     lists = (
         first.groupBy("list")
         .agg(F.count(F.lit(1)).alias("sets"), F.sum("n").alias("size"), F.bit_xor(F.xxhash64("rep")).alias("who"))
         .where("sets > 1")
-        # At most WINDOW lists hold the same sets.
+        # Only a few lists hold the same sets: as many as one set is in.
         .withColumn("head", F.min("list").over(Window.partitionBy("who", "sets", "size")) == F.col("list"))
     )
     blocks = F.ceil(F.greatest(F.col("sets") / BLOCK_SETS, F.col("size") / BLOCK_SHINGLES)).cast("int")
     seen = F.least("n", F.lit(WINDOW))
-    wanted = F.greatest(F.lit(1), F.least(F.lit(shared), seen - 1 - 2 * F.ceil(seen * (100 - percent) / 100)))
+    wanted = F.lit(1) if exact else F.greatest(F.lit(1), F.least(F.lit(shared), seen - 1 - 2 * F.ceil(seen * (100 - percent) / 100)))
     places = (
         first.join(lists, "list")
         .groupBy("rep")
@@ -248,7 +256,11 @@ def similar_documents(
 
 
 def drop_similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` with one document of each group, all columns kept."""
+    """The rows of ``docs`` with one document of each group, all columns kept.
+
+    Null texts, texts without words and rows without an id stay. Of repeated
+    rows with one id all stay or none.
+    """
     groups = similar_documents(docs, id_col, text_col, percent)
     dropped = groups.where(F.col("component_id") != F.col("doc_id")).select(F.col("doc_id").alias(id_col)).distinct()
     return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
