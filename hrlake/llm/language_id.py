@@ -3,19 +3,24 @@
 Every run of two to four bytes of a text is hashed to a slot with an embedding
 of its own. A text is the average of its embeddings, and a linear softmax turns
 that average into a language. Stochastic gradient descent fits both on a
-bounded sample of labelled rows. Rows of the sample that the fit hasn't seen
-set the temperature of the confidence and the level under which a text is
-rejected.
+bounded sample of labelled rows.
+
+The softmax only tells the taught languages apart; a text in another one often
+gets a high confidence too. So the model also keeps how often each slot is hit
+in each language, and measures how usual the subwords of a text are for the
+language that it seems to be in. Sample rows that the fit hasn't seen set the
+level under which a text is rejected: with their own language left out, they
+are texts in a language that the model doesn't know.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +28,9 @@ from hrlake.llm.text import ship_package
 
 SLOTS = 1 << 14
 UNKNOWN = "und"
-_letter = re.compile(r"[^\W\d_]").search
+#: How many accepted foreign texts weigh as much as one rejected text in a taught language.
+REJECTED_WEIGHT = 50
+_letter = regex.compile(r"\p{L}").search
 #: ASCII letters as they are, every other ASCII character as a space.
 _LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -40,13 +47,28 @@ def subwords(text: str) -> np.ndarray:
     return counts
 
 
+@dataclass(frozen=True)
+class Usualness:
+    """How usual the subwords of a text are for a language, as a deviation from its texts."""
+
+    table: np.ndarray  # slots x languages: log-probability of a hit
+    mean: np.ndarray  # by language, over its texts
+    spread: tuple[float, float]  # variance for each hit, and between long texts
+    level: float = -np.inf  # under which a text is rejected
+
+    def deviation(self, table: np.ndarray, hits: np.ndarray, language: int) -> float:
+        """``table``: the rows of the slots with ``hits``."""
+        n = max(1, hits.sum())
+        return float((hits @ table[:, language] / n - self.mean[language]) / np.sqrt(self.spread[0] / n + self.spread[1]))
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     languages: list[str]
     weights: np.ndarray  # slots x languages: embeddings times softmax weights
     bias: np.ndarray
     temperature: float = 1.0
-    reject_below: float = 0.0
+    usual: Usualness | None = None
 
     def logits(self, counts: np.ndarray) -> np.ndarray:
         return counts @ self.weights / max(1, counts.sum()) + self.bias
@@ -59,9 +81,12 @@ class LanguageModel:
         """
         if not text or not self.languages or not _letter(text):
             return UNKNOWN, 0.0, False
-        p = _softmax(self.logits(subwords(text)) / self.temperature)
+        counts = subwords(text)
+        p = _softmax(self.logits(counts) / self.temperature)
         best = int(p.argmax())
-        return self.languages[best], float(p[best]), bool(p[best] >= self.reject_below)
+        slots = np.flatnonzero(counts)
+        known = self.usual is None or self.usual.deviation(self.usual.table[slots], counts[slots], best) >= self.usual.level
+        return self.languages[best], float(p[best]), known
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -112,11 +137,41 @@ def fit(counts: list[tuple[np.ndarray, np.ndarray]], labels: list[str], dim: int
         return float(-np.log(_softmax(logits / temperature)[right] + 1e-12).mean())
 
     temperature = min((0.25, 0.5, 0.75, 1.0, 1.5, 2.0, 3.0, 5.0), key=loss)
-    p = _softmax(logits / temperature)
-    correct = p.max(1)[p.argmax(1) == truth[held]]
-    # No held text that the model gets right may be rejected, nor one with a clear majority.
-    level = min(0.5, float(correct.min())) if len(correct) else 0.0
-    return LanguageModel(languages, weights, model.bias, temperature, level)
+    usual = _usualness([counts[row] for row in seen], truth[seen], [counts[row] for row in held], truth[held], logits)
+    return LanguageModel(languages, weights, model.bias, temperature, usual)
+
+
+def _usualness(
+    seen: list[tuple[np.ndarray, np.ndarray]], taught: np.ndarray,
+    held: list[tuple[np.ndarray, np.ndarray]], truth: np.ndarray, logits: np.ndarray,
+) -> Usualness:
+    """Learn the tables from the texts ``seen`` and the level from those ``held`` back."""
+    hit = np.full((SLOTS, logits.shape[1]), 0.5)
+    for (slots, hits), language in zip(seen, taught):
+        hit[slots, language] += hits
+    table = np.log(hit / hit.sum(0))
+    size = np.array([hits.sum() for _, hits in held], float)
+    found = np.array([hits @ table[slots] / hits.sum() for slots, hits in held])
+    own = found[np.arange(len(held)), truth]
+    mean = np.array([np.average(own[truth == k], weights=size[truth == k]) if (truth == k).any() else own.mean() for k in range(table.shape[1])])
+    off = (own - mean[truth]) ** 2
+    # Short texts vary more: the variance is a share for each hit and a constant.
+    by_hit, constant = np.linalg.lstsq(np.stack([1 / size, np.ones(len(size))], 1), off, rcond=None)[0]
+    usual = Usualness(table, mean, (max(float(by_hit), 1e-6), max(float(constant), 1e-4)))
+
+    def deviations(languages: np.ndarray) -> np.ndarray:
+        return np.array([usual.deviation(table[slots], hits, k) for (slots, hits), k in zip(held, languages)])
+
+    known = deviations(truth)
+    if table.shape[1] == 1:
+        return replace(usual, level=float(known.min()) - 1)
+    others = logits.copy()
+    others[np.arange(len(held)), truth] = -np.inf
+    foreign = deviations(others.argmax(1))
+    # A little below each known text, and far below all of them.
+    levels = np.unique(np.concatenate([known - 1, [known.min() - 5]]))
+    cost = [REJECTED_WEIGHT * (known < level).sum() + (foreign >= level).sum() for level in levels]
+    return replace(usual, level=float(levels[int(np.argmin(cost))]))
 
 
 def train_language_model(
