@@ -48,7 +48,7 @@ _AT = r"\x20?[\[({<]\x20?at\x20?[\])}>]\x20?|\x20at\x20|\x20@\x20"
 _DOT = r"\x20?[\[({<]\x20?(?:dot|\.)\x20?[\])}>]\x20?|\x20dot\x20"
 _DISGUISED = re.compile(
     rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9_%+-]{{1,64}}(?:(?:{_DOT}|\.)[A-Za-z0-9_%+-]{{1,64}}){{0,4}}(?:{_AT}|@)"
-    rf"[A-Za-z0-9-]{{1,63}}(?:(?:{_DOT}|\.)[A-Za-z0-9-]{{2,63}}){{1,5}}",
+    rf"[A-Za-z0-9-]{{1,63}}(?:(?:{_DOT}|\.)[A-Za-z0-9-]{{2,63}}){{0,4}}(?:{_DOT}|\.)[A-Za-z]{{2,63}}(?![A-Za-z0-9])",
     re.IGNORECASE | re.ASCII,
 )
 _AT_OR_DOT = re.compile(f"(?P<at>{_AT})|(?P<dot>{_DOT})", re.IGNORECASE | re.ASCII)
