@@ -10,6 +10,7 @@ No scan counts a phrase that can't be frequent.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from hrlake.llm.text import ascii_lower, present, ship_package
 from hrlake.operators.joins import bounded_broadcast
-from hrlake.session import fresh_location
+from hrlake.session import discard, fresh_location
 
 UNKNOWN = "und"
 LONGEST = 5
@@ -30,6 +31,7 @@ SHARDS = 3
 #: Two phrases in one place only make some scans count more than they need to.
 SLOTS = 1 << 25
 SLICE_BYTES = 8 << 20  # text that a task looks at together
+PHRASE = ["lang", "words", "phrase"]
 COUNTS = "lang string, words int, phrase string, n long"
 
 
@@ -123,12 +125,9 @@ def count_phrases(
             )
 
 
-def _frequent(counts: DataFrame, threshold: int, shards: int) -> DataFrame:
+def _frequent(counts: DataFrame, threshold: int) -> DataFrame:
     """Phrases that reach the threshold over ``counts`` of at most one cycle each."""
-    key = ["lang", "words", "phrase"]
-    # Such a phrase has at least an average share of the threshold in some step.
-    often = bounded_broadcast(counts.where(F.col("n") * shards >= threshold).select(*key).distinct())
-    total = counts.join(often, key, "left_semi").groupBy(*key).agg(F.sum("n").alias("n"))
+    total = counts.groupBy(*PHRASE).agg(F.sum("n").alias("n"))
     return total.where(F.col("n") >= threshold)
 
 
@@ -152,7 +151,9 @@ def frequent_phrases(
     """
     spark = docs.sparkSession
     ship_package(spark)
-    base = fresh_location(spark, "phrases")
+    base, kept = fresh_location(spark, "phrases"), fresh_location(spark, "frequent-phrases")
+    # Bucketed by phrase, the counts of all steps add up without a shuffle.
+    tally, buckets = f"phrases_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
         docs.select(
             F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN)).alias("lang"),
@@ -163,7 +164,6 @@ def frequent_phrases(
         .parquet(f"{base}/texts")
     )
     texts = spark.read.schema("lang string, text string, shard int").parquet(f"{base}/texts")
-    tallied = spark.read.schema(f"{COUNTS}, step int")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -194,23 +194,28 @@ def frequent_phrases(
             texts.where(F.col("shard") == step % shards)
             .select("lang", "text")
             .mapInArrow(count, COUNTS)
-            .groupBy("lang", "words", "phrase")
+            .groupBy(*PHRASE)
             .agg(F.sum("n").alias("n"))
-            .write.parquet(f"{base}/counts/step={step}")
+            .withColumn("step", F.lit(step))
+            .write.partitionBy("step")
+            .bucketBy(buckets, *PHRASE)
+            .saveAsTable(tally, "parquet", "append", path=f"{base}/counts")
         )
-        counts = tallied.parquet(f"{base}/counts")
+        counts = spark.table(tally)
         recent = counts.where((F.col("step") > step - shards) & (F.col("words") < longest))
         # At most one number for each slot.
-        reached = _frequent(recent, threshold, shards).mapInArrow(place, "slot int").distinct().toArrow()
+        reached = _frequent(recent, threshold).mapInArrow(place, "slot int").distinct().toArrow()
         new = reached["slot"].to_numpy()
         new = new[since[new] == 0]
         known.unpersist()
         step += 1
         if len(new):
             since[new] = last = step
-    _frequent(counts, threshold, shards).write.parquet(f"{base}/frequent")
-    words = counts.where("words = 1").groupBy("lang").agg(F.sum("n").alias("n"))
-    return spark.read.schema(COUNTS).parquet(f"{base}/frequent"), words
+    _frequent(counts, threshold).write.parquet(f"{kept}/phrases")
+    counts.where("words = 1").groupBy("lang").agg(F.sum("n").alias("n")).write.parquet(f"{kept}/words")
+    spark.sql(f"DROP TABLE {tally}")
+    discard(spark, base)
+    return spark.read.schema(COUNTS).parquet(f"{kept}/phrases"), spark.read.schema("lang string, n long").parquet(f"{kept}/words")
 
 
 def collocations(
