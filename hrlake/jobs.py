@@ -18,6 +18,7 @@ from hrlake.plans import analysis, constraints, database
 from hrlake.session import fresh_location
 from hrlake.sources import csv_export, snapshot
 from hrlake.sources.extract import load_hr_extract
+from hrlake.sources.layout import store_by_employee
 from hrlake.sources.snapshot import append_table, write_table
 from hrlake.sources.tables import HR, read_extract, table_path
 from hrlake.streaming import kpis
@@ -103,6 +104,11 @@ def employee_features(spark: SparkSession, root: str) -> DataFrame:
     return feat.employee_features(_hr(spark, root))
 
 
+def features_by_employee(spark: SparkSession, root: str) -> DataFrame:
+    """Store the tables at ``root`` by employee and draw the analysis table from them without a shuffle."""
+    return feat.employee_features(store_by_employee(_hr(spark, root)))
+
+
 def describe_measures(spark: SparkSession, root: str) -> DataFrame:
     return stats.describe_measures(employee_features(spark, root))
 

@@ -188,15 +188,18 @@ GROUP BY 1, 2 ORDER BY 1, 2
 def below_department_average(hr: HR) -> DataFrame:
     """Reviews scoring strictly below their department's unrounded mean score.
 
-    The department mean comes from per-employee partial sums, so the reviews
-    are scanned for it without being joined; the comparison ``score * n <
-    total`` is exact integer arithmetic.
+    Departments count by id, so two of one name keep their own means. The
+    mean comes from per-employee partial sums, so the reviews are scanned for
+    it without being joined; the comparison ``score * n < total`` is exact
+    integer arithmetic.
     """
-    staff = _staff_in_departments(hr, "first_name", "last_name")
+    staff = hr.employees.select("employee_id", "department_id", full_name().alias("full_name")).join(
+        _departments(hr), "department_id"
+    )
     dept_tot = (
         _reviews_per_employee(hr)
-        .join(staff.select("employee_id", "department_name"), "employee_id")
-        .groupBy("department_name")
+        .join(staff.select("employee_id", "department_id"), "employee_id")
+        .groupBy("department_id")
         .agg(F.sum("score_sum").alias("total"), F.sum("score_n").alias("n"))
     )
     reviews = dedupe(hr.performance_reviews, "review_id").select("employee_id", "score")
@@ -204,19 +207,19 @@ def below_department_average(hr: HR) -> DataFrame:
     # There are no more means than departments, so their number is checked, not the means'.
     small = hr.departments.limit(LOOKUP_MAX_ROWS + 1).count() <= LOOKUP_MAX_ROWS
     means = F.broadcast(dept_tot) if small else dept_tot
-    return scored.join(means, "department_name").where(
+    return scored.join(means, "department_id").where(
         F.col("score").cast("long") * F.col("n") < F.col("total")
-    ).select("employee_id", full_name().alias("full_name"), "department_name", "score")
+    ).select("employee_id", "full_name", "department_name", "score")
 
 
 BELOW_DEPARTMENT_AVERAGE_SQL = """
 WITH r AS (SELECT DISTINCT review_id, employee_id, score FROM performance_reviews),
-j AS (SELECT r.*, e.first_name, e.last_name, d.department_name
+j AS (SELECT r.*, e.first_name, e.last_name, d.department_id, d.department_name
       FROM r JOIN employees e ON e.employee_id = r.employee_id
       JOIN departments d ON d.department_id = e.department_id),
-m AS (SELECT department_name, sum(score) AS total, count(score) AS n FROM j GROUP BY department_name)
+m AS (SELECT department_id, sum(score) AS total, count(score) AS n FROM j GROUP BY department_id)
 SELECT j.employee_id, j.first_name || ' ' || j.last_name AS full_name, j.department_name, j.score
-FROM j JOIN m ON m.department_name = j.department_name
+FROM j JOIN m ON m.department_id = j.department_id
 WHERE j.score * m.n < m.total
 """
 

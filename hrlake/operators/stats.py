@@ -127,26 +127,26 @@ def _student_t_two_sided_p(t: Column, dof: Column) -> Column:
     """Two-sided p-value of Student's t: I_x(dof/2, 1/2) at x = dof / (dof + t^2)."""
     x = dof / (dof + t * t)
     beta = F.call_function(
-        "try_reflect",
+        "reflect",
         F.lit("org.apache.commons.math3.special.Beta"),
         F.lit("regularizedBeta"),
         x.cast("double"),
         (dof / 2).cast("double"),
         F.lit(0.5).cast("double"),
     )
-    return beta.cast("double")
+    return F.when(x.isNotNull(), beta.cast("double"))
 
 
 def _chi2_upper_p(chi2: Column, dof: int = 1) -> Column:
     """Upper tail of the chi-square distribution: Q(dof/2, chi2/2)."""
     q = F.call_function(
-        "try_reflect",
+        "reflect",
         F.lit("org.apache.commons.math3.special.Gamma"),
         F.lit("regularizedGammaQ"),
         F.lit(dof / 2).cast("double"),
         (chi2 / 2).cast("double"),
     )
-    return q.cast("double")
+    return F.when(chi2.isNotNull(), q.cast("double"))
 
 
 def welch_t_test(split: DataFrame, value: str = "latest_perf_score", group: str = "is_high") -> DataFrame:

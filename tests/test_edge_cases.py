@@ -234,3 +234,18 @@ def test_rounding_is_exact(spark):
         mean2(F.lit(201), F.lit(200)).alias("a"), mean2(F.lit(403), F.lit(201)).alias("b")
     ).first()
     assert (r.a, r.b) == (c("1.01"), c("2.00"))
+
+
+def test_departments_of_one_name_keep_their_own_average(spark):
+    def df(name, rows):
+        return spark.createDataFrame(rows, SCHEMAS[name])
+
+    staff = [(i, f"First{i}", f"Last{i}", None, None, None, 1 + i // 3, None, 1, None, None, 1, 1, "No") for i in range(1, 5)]
+    scores = [(1, 1, 5), (2, 2, 4), (3, 3, 2), (4, 4, 1), (4, 4, 1)]  # the last review came twice
+    two = HR(
+        spark,
+        departments=df("departments", [(1, "Sales"), (2, "Sales")]),
+        employees=df("employees", staff),
+        performance_reviews=df("performance_reviews", [(r, e, None, D("2024-01-10"), None, s, None) for r, e, s in scores]),
+    )
+    assert [(r.employee_id, r.score) for r in rep.below_department_average(two).collect()] == [(2, 4), (4, 1)]

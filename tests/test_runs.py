@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from hrlake import jobs
@@ -74,4 +75,15 @@ def test_run_sql_binds_parameters(spark, sf001):
     everyone = jobs.run_sql_query(spark, sf001).collect()
     assert 0 < len(big) < len(everyone)
     assert all(r.headcount >= 500 for r in big)
-    assert set(TABLES) <= {t.name for t in spark.catalog.listTables()}
+
+
+def test_run_sql_leaves_the_views_of_the_caller_alone(spark, sf001):
+    spark.range(3).createOrReplaceTempView("employees")
+    try:
+        report = jobs.run_sql_query(spark, sf001)
+        with pytest.raises(AnalysisException):
+            jobs.run_sql_query(spark, sf001, "SELECT no_such_column FROM employees", {})
+        assert spark.table("employees").count() == 3 and report.count() > 0
+        assert {t.name for t in spark.catalog.listTables() if t.isTemporary} & set(TABLES) == {"employees"}
+    finally:
+        spark.catalog.dropTempView("employees")
