@@ -2,13 +2,14 @@
 
 Parquet stores no keys or constraints, so the declared rules (primary keys,
 not-null, unique, text length, foreign keys) are checked after the fact and
-reported as violation counts. Each table is audited in one aggregation pass;
-each foreign key costs one anti join against the referenced keys, after the
-referencing column is reduced to its distinct values with counts.
+reported as violation counts. Each table is audited in one aggregation pass,
+and all its foreign keys in a second one.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,33 +59,43 @@ def audit_constraints(hr: HR) -> DataFrame:
             for col, rule in _rules(table)
         ]
         parts.append(one.select(F.inline(F.array(*rows))))
-    for (table, col), (ref, key) in FOREIGN_KEYS.items():
-        values = (
-            hr.table(table)
-            .where(F.col(col).isNotNull())
-            .groupBy(F.col(col).alias("_v"))
-            .agg(F.count(F.lit(1)).alias("_n"))
-        )
-        keys = hr.table(ref).select(F.col(key).alias("_v")).distinct()
-        if ref != "employees":
-            keys = bounded_broadcast(keys)
-        missing = values.join(keys, "_v", "left_anti").agg(
-            F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("violations")
-        )
-        parts.append(
-            missing.select(
-                F.lit(table).alias("table"),
-                F.lit(col).alias("column"),
-                F.lit("foreign_key").alias("rule"),
-                "violations",
-            )
-        )
+    parts.append(_foreign_key_violations(hr))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+def _foreign_key_violations(hr: HR) -> DataFrame:
+    """Violation counts of all foreign keys, with one scan of each table.
+
+    The references of a table become one stream of (column, value), which is
+    counted before it meets the referenced keys, so a value that most rows hold
+    crosses the network once from each task.
+    """
+    counted, keys = [], []
+    for table in dict.fromkeys(table for table, _ in FOREIGN_KEYS):
+        references = [
+            F.struct(F.lit(table).alias("table"), F.lit(col).alias("column"), F.lit(ref).alias("ref"), F.col(col).alias("value"))
+            for (of, col), (ref, _) in FOREIGN_KEYS.items()
+            if of == table
+        ]
+        values = hr.table(table).select(F.inline(F.array(*references))).where("value is not null")
+        counted.append(values.groupBy("table", "column", "ref", "value").agg(F.count(F.lit(1)).alias("n")))
+        # A foreign key without any value has no violations.
+        none = [f"('{table}', '{col}', '{ref}', cast(null as bigint), 0L)" for (of, col), (ref, _) in FOREIGN_KEYS.items() if of == table]
+        counted.append(hr.spark.sql(f"SELECT * FROM VALUES {', '.join(none)} AS t(`table`, `column`, ref, value, n)"))
+    for ref, key in dict.fromkeys(FOREIGN_KEYS.values()):
+        keys.append(hr.table(ref).select(F.lit(ref).alias("ref"), F.col(key).alias("value")).distinct().withColumn("known", F.lit(True)))
+    return (
+        reduce(DataFrame.union, counted)
+        .join(reduce(DataFrame.union, keys), ["ref", "value"], "left")
+        .groupBy("table", "column")
+        .agg(F.sum(F.when(F.col("known").isNull(), F.col("n")).otherwise(0)).cast("long").alias("violations"))
+        .select("table", "column", F.lit("foreign_key").alias("rule"), "violations")
+    )
+
+
 def table_row_counts(hr: HR) -> DataFrame:
     """Stored row count of each of the ten tables, repeats included."""
     parts = [

@@ -4,6 +4,7 @@ no Python UDF, no Cartesian product, no nested-loop join."""
 from __future__ import annotations
 
 import inspect
+import re
 
 import pytest
 
@@ -43,3 +44,9 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     assert "ReadSchema: struct<department_id:bigint,attrition:string>" in text
     text = plan_text(jobs.no_recent_training(spark, sf0001))
     assert "PushedFilters: [IsNotNull(enrollment_date), GreaterThanOrEqual(enrollment_date," in text
+
+
+def test_audit_scans_each_fact_table_at_most_twice(spark, sf0001):
+    text = plan_text(jobs.audit_constraints(spark, sf0001))
+    for table in ("performance_reviews", "survey_responses", "employee_training", "employee_benefits"):
+        assert 1 <= len(re.findall(rf"Location: .*/{table}\.parquet", text)) <= 2, table
