@@ -24,7 +24,7 @@ from hrlake.functions.exprs import draw, pick
 from hrlake.model import DEFAULT_AS_OF, SCHEMAS
 from hrlake.operators.joins import bounded_broadcast
 from hrlake.operators.numbering import dense_number
-from hrlake.session import fresh_location
+from hrlake.session import copy_location
 from hrlake.sources.snapshot import write_table
 
 DEFAULT_SEED = 42
@@ -54,7 +54,7 @@ def _known(valid: DataFrame, employees: DataFrame) -> DataFrame:
 def _distinct_texts(raw: DataFrame, column: str, name: str) -> DataFrame:
     """The distinct texts of ``column``, stored so that the extract is read only once."""
     texts = raw.select(F.col(column).alias(name)).where(F.col(name).isNotNull()).distinct()
-    return write_table(texts, fresh_location(raw.sparkSession, name))
+    return write_table(texts, copy_location(raw.sparkSession, name))
 
 
 def build_departments(raw: DataFrame) -> DataFrame:

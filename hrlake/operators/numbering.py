@@ -9,18 +9,17 @@ table broadcast back is bounded by the number of ranges, not by the data.
 The ranged rows, with their range and position, are written once to the
 shared checkpoint folder and read back, so the counting pass and the
 numbering pass see the very same ranges even if a task is retried, and the
-input is computed only once.
+input is computed only once. Number inside ``session.intermediate_copies`` to have
+that copy removed once the result is stored.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hrlake.operators.joins import LOOKUP_MAX_ROWS
-from hrlake.session import checkpoint_dir
+from hrlake.session import copy_location
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
@@ -47,7 +46,7 @@ def dense_number(
 
     spark = df.sparkSession
     n = ranges or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    path = f"{checkpoint_dir(spark).rstrip('/')}/numbering-{uuid.uuid4().hex}"
+    path = copy_location(spark, "numbering")
     mono = F.monotonically_increasing_id()
     (
         df.repartitionByRange(n, *order)

@@ -17,12 +17,10 @@ split a hot key over many chunks:
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hrlake.session import checkpoint_dir
+from hrlake.session import copy_location
 
 
 def running_totals(
@@ -45,7 +43,7 @@ def running_totals(
     spark = df.sparkSession
     n_chunks = chunks or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     sort_cols = [key, *order]
-    path = f"{checkpoint_dir(spark).rstrip('/')}/running-{uuid.uuid4().hex}"
+    path = copy_location(spark, "running")
     ranged = df.where(F.col(key).isNotNull()).repartitionByRange(n_chunks, *sort_cols)
     if copies:
         ranged = ranged.dropDuplicates(sort_cols)

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from hrlake.functions.exprs import safe_corr
 from hrlake.model import MEASURES
+from hrlake.operators.quantiles import exact_quantiles
+from hrlake.session import stored
 
 _STATS = ("count", "mean", "std", "min", "25%", "50%", "75%", "max")
 
@@ -30,42 +32,49 @@ def _stat_rows(one_row: DataFrame, cols: tuple[str, ...]) -> DataFrame:
     return one_row.select(F.inline(F.array(*rows)))
 
 
-def _describe(df: DataFrame, cols: tuple[str, ...], quartiles) -> DataFrame:
+def _summary(cols: tuple[str, ...]) -> list[Column]:
+    """All statistics but the quartiles, named ``<stat>|<col>``."""
     aggs: list[Column] = []
     for c in cols:
         x = F.col(c).cast("double")
-        q = quartiles(x)
         aggs += [
             F.count(x).alias(f"count|{c}"),
             F.avg(x).alias(f"mean|{c}"),
             F.stddev_samp(x).alias(f"std|{c}"),
             F.min(x).alias(f"min|{c}"),
             F.max(x).alias(f"max|{c}"),
-            q.alias(f"_q|{c}"),
         ]
-    one = df.agg(*aggs)
-    for c in cols:
-        for i, stat in enumerate(("25%", "50%", "75%")):
-            one = one.withColumn(f"{stat}|{c}", F.col(f"`_q|{c}`")[i])
-    return _stat_rows(one, cols)
+    return aggs
 
 
 def describe_measures(df: DataFrame, cols: tuple[str, ...] = MEASURES) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max per column.
 
-    Quartiles are exact (linear interpolation at position (n-1)p). The exact
-    percentile keeps one counter per distinct value, which suits these integer
-    measures; ``approx_describe_measures`` bounds memory for any column.
+    Quartiles are exact (linear interpolation at position (n-1)p), whatever the
+    number of distinct values. The columns are stored while this runs, as the
+    search for the quartiles reads them several times.
     """
-    return _describe(df, cols, lambda x: F.percentile(x, [0.25, 0.5, 0.75]))
+    with stored(df.select(*cols), "measures") as values:
+        found = values.agg(*_summary(cols)).first().asDict()
+        for c, quartiles in exact_quantiles(values, cols, (0.25, 0.5, 0.75)).items():
+            found |= {f"{stat}|{c}": q for stat, q in zip(("25%", "50%", "75%"), quartiles)}
+    one = df.sparkSession.range(1).select(*[F.lit(v).alias(name) for name, v in found.items()])
+    return _stat_rows(one, cols)
 
 
 def approx_describe_measures(
     df: DataFrame, cols: tuple[str, ...] = MEASURES, accuracy: int = 10000
 ) -> DataFrame:
     """As ``describe_measures`` with approximate quartiles (rank error about
-    n / accuracy), in memory that does not grow with the data."""
-    return _describe(df, cols, lambda x: F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy))
+    n / accuracy), in a single pass."""
+    quartiles = [
+        F.percentile_approx(F.col(c).cast("double"), [0.25, 0.5, 0.75], accuracy).alias(f"_q|{c}") for c in cols
+    ]
+    one = df.agg(*_summary(cols), *quartiles)
+    for c in cols:
+        for i, stat in enumerate(("25%", "50%", "75%")):
+            one = one.withColumn(f"{stat}|{c}", F.col(f"`_q|{c}`")[i])
+    return _stat_rows(one, cols)
 
 
 def correlation_matrix(df: DataFrame, cols: tuple[str, ...] = MEASURES) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from hrlake.model import DEFAULT_AS_OF, SCHEMAS, TABLES
 from hrlake.operators import build
 from hrlake.operators.quality import audit_constraints
+from hrlake.session import intermediate_copies
 from hrlake.sources.extract import check_extract, split_checked
 from hrlake.sources.snapshot import append_rows, conform, has_table
 from hrlake.sources.tables import HR, table_path
@@ -55,10 +56,11 @@ class Snapshot:
     def step(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
         """Write ``make()`` as table ``name`` unless it is already complete."""
         if not has_table(self.spark, self.path(name)):
-            df = make()
-            if name in SCHEMAS:
-                df = conform(df, name)
-            df.write.mode("overwrite").parquet(self.path(name))
+            with intermediate_copies(self.spark):
+                df = make()
+                if name in SCHEMAS:
+                    df = conform(df, name)
+                df.write.mode("overwrite").parquet(self.path(name))
         return self.read(name)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,10 +14,15 @@ from pyspark.sql.types import StructType
 SMALL_REPORTS = ("dept_kpis", "performance_trend_monthly", "correlations")
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+def write_csv(df: DataFrame, path: str, single_file: bool = False) -> int:
     """Write ``df`` as CSV with a header line; NULL is an empty field, empty text
-    is ``""``, dates are yyyy-MM-dd, and texts keep their outer spaces."""
-    out = df.coalesce(1) if single_file else df
+    is ``""``, dates are yyyy-MM-dd, and texts keep their outer spaces.
+
+    Returns the rows written, headers excluded, counted on their way to the files.
+    """
+    written = Observation()
+    # Observed last, in the tasks that write, so a repeated task counts once.
+    out = (df.coalesce(1) if single_file else df).observe(written, F.count(F.lit(1)).alias("rows"))
     (
         out.write.mode("overwrite")
         .option("header", True)
@@ -28,6 +33,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
         .option("dateFormat", "yyyy-MM-dd")
         .csv(path)
     )
+    return written.get["rows"]
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -37,11 +43,6 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return reader.schema(schema).csv(path)
 
 
-def count_csv_rows(df: DataFrame, path: str) -> DataFrame:
-    """Data rows of a CSV report written by ``write_csv``, headers excluded."""
-    return read_csv(df.sparkSession, path, df.schema).agg(F.count(F.lit(1)).alias("rows"))
-
-
 def export_analysis_csvs(
     folder: str,
     analytic_dataset: DataFrame,
@@ -57,19 +58,15 @@ def export_analysis_csvs(
         "performance_trend_monthly": performance_trend_monthly,
         "correlations": correlations,
     }
-    def write(name: str, df: DataFrame) -> DataFrame:
-        path = f"{folder.rstrip('/')}/{name}.csv"
-        write_csv(df, path, single_file=name in SMALL_REPORTS)
-        return count_csv_rows(df, path).select(F.lit(name).alias("report"), "rows")
+
+    def write(name: str) -> tuple[str, int]:
+        return name, write_csv(reports[name], f"{folder.rstrip('/')}/{name}.csv", single_file=name in SMALL_REPORTS)
 
     # The four writes are independent jobs; submitting them together lets
     # Spark run them side by side.
     with ThreadPoolExecutor(max_workers=len(reports)) as pool:
-        counts = [f.result() for f in [pool.submit(write, n, df) for n, df in reports.items()]]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+        written = list(pool.map(write, reports))
+    return analytic_dataset.sparkSession.createDataFrame(written, "report string, rows long")
 
 
 EXPORT_ANALYSIS_CSVS_SQL = """

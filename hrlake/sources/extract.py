@@ -14,10 +14,30 @@ Values are returned exactly as given: no trimming, case change or range repair.
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hrlake.model import RAW_COLUMNS, RAW_SCHEMA
+from hrlake.session import copy_location
+
+
+def files_with_broken_lines(spark: SparkSession, path: str) -> set[str]:
+    """The CSV files at ``path`` that may hold a line break inside quotes.
+
+    In any other file quotes open and close on one line, so each line has an
+    even number of them.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    odd = spark.read.text(path).where(quotes % 2 == 1).select(F.input_file_name()).distinct()
+    return {name for (name,) in odd.collect()}
+
+
+def _literal_path(name: str) -> str:
+    """A listed file's name as a path to read, without patterns."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", unquote(name))
 
 
 def read_extract_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -25,19 +45,26 @@ def read_extract_csv(spark: SparkSession, path: str) -> DataFrame:
     failing on malformed rows instead of silently nulling them.
 
     An empty field is NULL and ``""`` is empty text; quoted texts may hold
-    quotes, written twice, and line breaks.
+    quotes, written twice, and line breaks. Only files with such line breaks are
+    read by one task each; large other ones are split among several.
     """
-    return (
+    reader = (
         spark.read.schema(RAW_SCHEMA)
         .option("header", True)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
-        .option("multiLine", True)
         .option("escape", '"')
         # With the default for NULL, empty text would be read as NULL too.
         .option("nullValue", "\0")
-        .csv(path)
     )
+    whole = files_with_broken_lines(spark, path)
+    if not whole:
+        return reader.csv(path)
+    split = set(spark.read.text(path).inputFiles()) - whole
+    rows = reader.option("multiLine", True).csv([_literal_path(f) for f in sorted(whole)])
+    if split:
+        rows = rows.union(reader.option("multiLine", False).csv([_literal_path(f) for f in sorted(split)]))
+    return rows
 
 
 def conform_extract(raw: DataFrame) -> DataFrame:
@@ -76,20 +103,12 @@ def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
 def load_hr_extract(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the extract into (valid rows, quarantined rows with ``reason``).
 
-    Valid rows come straight out of an aggregate keyed by EmployeeNumber that
-    counts the distinct rows per number and carries one candidate row along,
-    so they need no join back; the quarantine is derived from
-    ``check_extract``.
+    The checked rows are stored once, and both results read them from there.
     """
-    distinct = conform_extract(raw).distinct()
-    row = F.struct(*[F.col(c) for c in RAW_COLUMNS])
-    per_number = (
-        distinct.where(F.col("EmployeeNumber").isNotNull())
-        .groupBy("EmployeeNumber")
-        .agg(F.count(F.lit(1)).alias("_rows"), F.first(row).alias("_row"))
-    )
-    valid = per_number.where(F.col("_rows") == 1).select("_row.*")
-    return valid, split_checked(check_extract(raw))[1]
+    location = copy_location(raw.sparkSession, "extract-checked")
+    checked = check_extract(raw)
+    checked.write.parquet(location)
+    return split_checked(raw.sparkSession.read.schema(checked.schema).parquet(location))
 
 
 LOAD_HR_EXTRACT_SQL = """

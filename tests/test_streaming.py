@@ -80,7 +80,8 @@ def test_stream_resumes_after_a_stop_before_commit_and_during_a_write(spark, odd
 def test_reports_keep_texts_as_they_are(spark, tmp_path):
     rows = [("Finance ", 1), (" a \"b\", c", 2), ("two\nlines", 3), (None, 4), ("", 5)]
     df = spark.createDataFrame(rows, "t string, n int")
-    csv_export.write_csv(df, str(tmp_path / "t.csv"))
+    assert csv_export.write_csv(df, str(tmp_path / "t.csv")) == 5
     back = csv_export.read_csv(spark, str(tmp_path / "t.csv"), df.schema)
     assert_same_rows(back.collect(), rows)
-    assert csv_export.count_csv_rows(df, str(tmp_path / "t.csv")).first().rows == 5
+    assert back.count() == 5
+    assert csv_export.write_csv(df.where("n > 5"), str(tmp_path / "none.csv")) == 0
