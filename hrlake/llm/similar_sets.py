@@ -162,6 +162,11 @@ def similar_documents(
     ship_package(docs.sparkSession)
     checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+
+    def places(size: int) -> int:
+        """How many of a set's first shingles are looked at; with ``exact``, any similar set has one of them."""
+        return size - -(-size * percent // 100) + 1 if exact else WINDOW
+
     shared = max(k for k in range(1, WINDOW) if k == 1 or fewer_runs(k, WINDOW, percent / 100) <= MISSED)
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -172,7 +177,7 @@ def similar_documents(
                     "doc_id": batch["doc_id"],
                     "n": [len(s) for s in sets],
                     "digest": [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets],
-                    "window": [s[:WINDOW].view(np.int64) for s in sets],
+                    "window": [s[: places(len(s))].view(np.int64) for s in sets],
                 }
             )
 
@@ -201,7 +206,7 @@ def similar_documents(
     blocks = F.ceil(F.greatest(F.col("sets") / BLOCK_SETS, F.col("size") / BLOCK_SHINGLES)).cast("int")
     seen = F.least("n", F.lit(WINDOW))
     wanted = F.lit(1) if exact else F.greatest(F.lit(1), F.least(F.lit(shared), seen - 1 - 2 * F.ceil(seen * (100 - percent) / 100)))
-    places = (
+    posts = (
         first.join(lists, "list")
         .groupBy("rep")
         .agg(F.first("n").alias("n"), F.array_sort(F.collect_list(F.struct("at", "list", blocks.alias("blocks"), "head"))).alias("places"))
@@ -222,7 +227,7 @@ def similar_documents(
 
     cell = ["list", "block", "other"]
     posted = (
-        rows.join(places, "doc_id")
+        rows.join(posts, "doc_id")
         .mapInPandas(post, "list long, block int, other int, doc_id long, members binary")
         .repartition(*cell)
         .sortWithinPartitions(*cell)

@@ -7,12 +7,13 @@ import random
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from hrlake.llm.decontaminate import contained_items, drop_contaminated
 from hrlake.llm.packing import pack_documents
 from hrlake.llm.secret_scan import ALPHABETS, find_secrets
-from hrlake.llm.similar_sets import similar_documents
+from hrlake.llm.similar_sets import shingle_sets, similar_documents
 
 
 def test_long_white_space_packs_into_the_ids_of_the_library(spark):
@@ -97,3 +98,20 @@ def test_exact_groups_equal_brute_force(spark, percent):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = similar_documents(docs, percent=percent, words=2, exact=True).collect()
     assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
+
+
+def test_exact_finds_long_texts_that_differ_first(spark):
+    """Pairs of long texts at 67 percent whose common shingles come late in the fixed order of shingles."""
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(3000)]
+    words.sort(key=lambda w: shingle_sets(pd.Series([w]), 1)[0][0])
+    own, common = words[:600], words[600:]
+    texts = []
+    for _ in range(20):
+        shared = rng.sample(common, 200)
+        texts += [" ".join(rng.sample(own, 50) + shared), " ".join(rng.sample(own, 49) + shared)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in similar_documents(docs, percent=66, words=1).collect()}
+    sets = [set(t.split()) for t in texts]
+    assert all(100 * len(a & b) >= 66 * len(a | b) for a, b in zip(sets[::2], sets[1::2]))
+    assert found == {i: i - i % 2 for i in range(len(texts))}
