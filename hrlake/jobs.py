@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hrlake.model import DEFAULT_AS_OF, SCHEMAS
-from hrlake.operators import build, insights, numbering, quality, risk, stats, trends
+from hrlake.operators import anonymous, build, colleagues, insights, numbering, quality, reporting_lines, risk, stats, trends
 from hrlake.operators import features as feat
 from hrlake.operators import reports as rep
 from hrlake.operators import sql as sqlrun
@@ -466,9 +466,34 @@ def manager_span(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) ->
     return insights.manager_span(_hr(spark, root), as_of)
 
 
+def _stored_features(spark: SparkSession, root: str) -> DataFrame:
+    return write_table(employee_features(spark, root), fresh_location(spark, "features"))
+
+
 def attrition_risk(spark: SparkSession, root: str) -> DataFrame:
-    features = write_table(feat.employee_features(_hr(spark, root)), fresh_location(spark, "features"))
-    return risk.attrition_risk(features)
+    return risk.attrition_risk(_stored_features(spark, root))
+
+
+def check_attrition_model(spark: SparkSession, root: str) -> DataFrame:
+    return risk.check_attrition_model(_stored_features(spark, root))
+
+
+def recommend_training(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, days: int = 365, k: int = 3) -> DataFrame:
+    return colleagues.recommend_training(_hr(spark, root), as_of, days, k)
+
+
+def pay_equity(spark: SparkSession, root: str) -> DataFrame:
+    return colleagues.pay_equity(_hr(spark, root))
+
+
+def reporting_line_attrition(spark: SparkSession, root: str) -> DataFrame:
+    return reporting_lines.reporting_line_attrition(_hr(spark, root))
+
+
+def publish_anonymous_dataset(spark: SparkSession, root: str, k: int = 5, path: str | None = None) -> DataFrame:
+    """Write the analysis table, with no employee recognisable, to ``path`` or a new location."""
+    published = anonymous.anonymous_dataset(_stored_features(spark, root), k)
+    return write_table(published, path or fresh_location(spark, "published"), mode="errorifexists")
 
 
 def training_impact(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hrlake.functions.exprs import dedupe, pct2
@@ -17,7 +17,8 @@ from hrlake.operators.reports import _sql_pct2
 from hrlake.sources.tables import HR
 
 
-def _band() -> F.Column:
+def tenure_band() -> Column:
+    """Years at the company as '0-1', '2-4' or '5+', the last also for NULL."""
     y = F.col("years_at_company")
     return F.when(y < 2, "0-1").when(y < 5, "2-4").otherwise("5+")
 
@@ -28,7 +29,7 @@ def attrition_by_tenure_band(hr: HR) -> DataFrame:
     roles = bounded_broadcast(hr.job_roles.select("job_id", "job_title"))
     staff = hr.employees.select("job_id", "years_at_company", "attrition").join(roles, "job_id")
     return (
-        staff.groupBy("job_title", _band().alias("tenure_band"))
+        staff.groupBy("job_title", tenure_band().alias("tenure_band"))
         .agg(
             F.count_if(F.col("attrition") == "Yes").alias("leavers"),
             F.count(F.lit(1)).alias("headcount"),

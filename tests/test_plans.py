@@ -16,6 +16,7 @@ WRITING = {
     "assign_names", "backfill_job_id", "append_review_history", "create_hr_tables",
     "build_hr_database", "hr_analysis_report", "extract_to_reports", "export_analysis_csvs",
     "enforce_constraints", "attrition_risk", "features_by_employee",
+    "check_attrition_model", "publish_anonymous_dataset",
     "stream_department_sentiment", "stream_monthly_performance", "stream_latest_review",
 }
 READ_ONLY = sorted(
