@@ -7,10 +7,16 @@ key to its row from the newest complete batch. The cost of a batch is
 proportional to the keys it changed, not to the size of the table. A batch
 replayed after a stop, during its write or before its commit, is written anew
 in place of what it left, so each batch counts once.
+
+Now and then the table as of some batch is stored in ``<path>/_folded/upto=<id>``.
+Reading starts from the newest of these, so its cost does not grow with the
+age of the stream. Older batches are not read any more and may be removed.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,25 +25,47 @@ from hrlake.model import SCHEMAS
 
 
 class ChangeLog:
-    def __init__(self, path: str, keys: list[str]):
+    def __init__(self, path: str, keys: list[str], fold_after: int = 20):
         self.path = path.rstrip("/")
         self.keys = keys
+        self.fold_after = fold_after
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.path}/batch={int(batch_id)}")
 
-    def complete_batches(self, spark: SparkSession) -> list[str]:
-        """The folders of the batches whose write has ended."""
-        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/batch=*/_SUCCESS")
-        found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(folder)
-        return sorted(f.getPath().getParent().toString() for f in found or [])
+    def _complete(self, spark: SparkSession, kind: str) -> list[int]:
+        """The ids of the folders ``<kind>=<id>`` whose write has ended."""
+        marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{kind}=*/_SUCCESS")
+        found = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marker)
+        return sorted(int(f.getPath().getParent().getName().split("=")[1]) for f in found or [])
+
+    def _newest(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """Each key's row from the newest batch, up to ``upto``, that changed it; with ``batch``."""
+        folded = max(self._complete(spark, "_folded/upto"), default=-1)
+        later = [b for b in self._complete(spark, "batch") if b > folded and (upto is None or b <= upto)]
+        parts = []
+        if folded >= 0:
+            parts.append(spark.read.parquet(f"{self.path}/_folded/upto={folded}"))
+        if later or not parts:
+            log = spark.read.option("basePath", self.path).parquet(*[f"{self.path}/batch={b}" for b in later])
+            parts.append(log.withColumn("batch", F.col("batch").cast("long")))
+        rows = reduce(DataFrame.unionByName, parts)
+        latest = F.max_by(F.struct(*[F.col(c) for c in rows.columns if c not in self.keys]), F.col("batch"))
+        return rows.groupBy(*self.keys).agg(latest.alias("_row")).select(*self.keys, "_row.*")
+
+    def fold(self, spark: SparkSession) -> None:
+        """Store the table once ``fold_after`` batches have come since the last time.
+
+        The newest batch stays out, as a stream stopped before its commit writes it anew.
+        """
+        folded = max(self._complete(spark, "_folded/upto"), default=-1)
+        later = [b for b in self._complete(spark, "batch") if b > folded][:-1]
+        if len(later) >= self.fold_after:
+            self._newest(spark, later[-1]).write.mode("overwrite").parquet(f"{self.path}/_folded/upto={later[-1]}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table: each key's row from the newest batch that changed it."""
-        log = spark.read.option("basePath", self.path).parquet(*self.complete_batches(spark))
-        values = [c for c in log.columns if c not in self.keys and c != "batch"]
-        latest = F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch"))
-        return log.groupBy(*self.keys).agg(latest.alias("_row")).select(*self.keys, "_row.*")
+        return self._newest(spark).drop("batch")
 
 
 def read_stream(
@@ -84,4 +112,5 @@ def run_until_caught_up(
         .start()
     )
     query.awaitTermination()
+    sink.fold(stream.sparkSession)
     return query

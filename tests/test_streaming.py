@@ -11,6 +11,7 @@ from hrlake.operators import reports as rep
 from hrlake.sources import csv_export
 from hrlake.sources.tables import HR
 from hrlake.streaming import kpis
+from hrlake.streaming.changelog import ChangeLog
 
 from conftest import assert_same_rows, duck
 
@@ -77,6 +78,18 @@ def test_stream_resumes_after_a_stop_before_commit_and_during_a_write(spark, odd
     assert_same_rows(other.collect(), want)
 
 
+def test_a_folded_log_reads_only_later_batches(spark, tmp_path):
+    log, want = ChangeLog(str(tmp_path), ["k"], fold_after=3), {}
+    for batch in range(11):
+        rows = {batch % 4: batch, 9: -batch} if batch % 2 else {batch: batch}
+        want |= rows
+        log.write_batch(spark.createDataFrame(list(rows.items()), "k long, v long"), batch)
+        log.fold(spark)
+        assert {r.k: r.v for r in log.read(spark).collect()} == want
+    assert sorted(os.listdir(tmp_path / "_folded")) == ["upto=2", "upto=5", "upto=8"]
+    assert {f.split("batch=")[1].split("/")[0] for f in log.read(spark).inputFiles() if "batch=" in f} == {"9", "10"}
+
+
 def test_reports_keep_texts_as_they_are(spark, tmp_path):
     rows = [("Finance ", 1), (" a \"b\", c", 2), ("two\nlines", 3), (None, 4), ("", 5)]
     df = spark.createDataFrame(rows, "t string, n int")
