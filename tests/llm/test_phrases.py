@@ -44,3 +44,12 @@ def test_frequent_phrases_equal_plain_counts_however_small_the_table(spark, slot
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, phrase string, shard int")
     assert collocations(docs).collect() == []
+
+
+@pytest.mark.parametrize("langs", [["", "en"], [""]])
+def test_an_empty_language_is_one_of_its_own(spark, langs):
+    docs = spark.createDataFrame([("a b c.", lang) for lang in langs] * 12, "text string, lang string").repartition(5)
+    found, words = frequent_phrases(docs, threshold=12)
+    phrases = ["a", "b", "c", "a b", "b c", "a b c"]
+    assert {tuple(r) for r in found.collect()} == {(lang, len(p.split()), p, 12) for lang in langs for p in phrases}
+    assert dict(map(tuple, words.collect())) == dict.fromkeys(langs, 36)
