@@ -13,7 +13,7 @@ import pytest
 from hrlake.llm.decontaminate import contained_items, drop_contaminated
 from hrlake.llm.packing import pack_documents
 from hrlake.llm.secret_scan import ALPHABETS, find_secrets
-from hrlake.llm.similar_sets import shingle_sets, similar_documents
+from hrlake.llm.similar_sets import shingle_sets, similar_documents, text_slices
 
 
 def test_long_white_space_packs_into_the_ids_of_the_library(spark):
@@ -115,3 +115,12 @@ def test_exact_finds_long_texts_that_differ_first(spark):
     sets = [set(t.split()) for t in texts]
     assert all(100 * len(a & b) >= 66 * len(a | b) for a, b in zip(sets[::2], sets[1::2]))
     assert found == {i: i - i % 2 for i in range(len(texts))}
+
+
+def test_long_batches_are_read_in_small_slices():
+    texts = [None, "", *("word " * n for n in (1, 30, 500, 2, 0, 90, 7)), None]
+    batch = pd.DataFrame({"doc_id": range(len(texts)), "text": texts})
+    slices = list(text_slices(batch, chars=200))
+    assert [i for rows in slices for i in rows["doc_id"]] == list(range(len(texts)))
+    assert all(sum(len(t or "") for t in rows["text"][1:]) < 200 for rows in slices)
+    assert len(list(text_slices(pd.DataFrame({"doc_id": [1, 2], "text": [None, None]})))) == 1
