@@ -75,6 +75,28 @@ def test_lines_shared_with_the_nearest_page_go(spark):
     }
 
 
+def test_declared_articles_are_compared_with_the_nearest_page(spark):
+    def page(n, *articles):
+        return n, f"http://a.example/news/{n}", "".join(f"<article><p>{'<p>'.join(lines)}</article>" for lines in articles)
+
+    teaser = ("Win a boat", "Read the full story")
+    rows = [
+        page(1, ("The harbour froze.", "Ships waited.", "They said: ice!"), teaser),
+        page(2, ("Elections were held.", "They said: ice!", "Turnout rose."), teaser),
+        (3, "http://b.example/1", "<article>All there is</article>"),
+        (4, "http://b.example/2", "<article>All there is</article>"),
+        (5, "http://b.example/2", "<article>All there is</article><p>More stories"),
+    ]
+    assert [text for _, text in sorted(texts(spark, rows[:4]).items())] == [
+        "The harbour froze.\nShips waited.\nThey said: ice!",
+        "Elections were held.\nThey said: ice!\nTurnout rose.",
+        "All there is",
+        "All there is",
+    ]
+    found = main_text(spark.createDataFrame([*rows, rows[4]], "page_id long, url string, html string"))
+    assert sorted(r.page_id for r in found.collect()) == [1, 2, 3, 4, 5, 5]
+
+
 def test_empty_table_and_clashing_columns(spark):
     pages = spark.createDataFrame([], "page_id long, url string, html string, text string, host int, lines int")
     assert main_text(pages).columns == ["page_id", "url", "text", "n_chars"]
