@@ -5,10 +5,12 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from conftest import assert_same_rows, duck
 
-from hrlake.llm.phrases import COLLOCATIONS_SQL, collocations, frequent_phrases
+from hrlake.llm.phrases import COLLOCATIONS_SQL, collocations, count_phrases, frequent_phrases
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -53,3 +55,14 @@ def test_an_empty_language_is_one_of_its_own(spark, langs):
     phrases = ["a", "b", "c", "a b", "b c", "a b c"]
     assert {tuple(r) for r in found.collect()} == {(lang, len(p.split()), p, 12) for lang in langs for p in phrases}
     assert dict(map(tuple, words.collect())) == dict.fromkeys(langs, 36)
+
+
+def test_many_phrases_are_spelled_out_in_small_batches():
+    size = 150_000
+    text = pa.array([" ".join(f"w{i}" for i in range(size))], pa.large_string())
+    found = list(count_phrases(text, pa.array(["en"]), np.ones(1 << 10, np.uint8), step=1, shards=3, longest=2))
+    assert max(len(batch) for batch in found) <= 1 << 16
+    rows = pa.Table.from_batches(found).to_pydict()
+    pairs = [f"w{i} w{i + 1}" for i in range(size - 1)]
+    assert rows["phrase"] == [f"w{i}" for i in range(size)] + pairs
+    assert set(rows["n"]) == {1}
