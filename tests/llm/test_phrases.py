@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from conftest import assert_same_rows, duck
 
-from hrlake.llm.phrases import COLLOCATIONS_SQL, collocations, count_phrases, frequent_phrases
+from hrlake.llm.phrases import COLLOCATIONS_SQL, collocations, count_phrases, frequent_phrases, possible_phrases
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -60,7 +60,9 @@ def test_an_empty_language_is_one_of_its_own(spark, langs):
 def test_many_phrases_are_spelled_out_in_small_batches():
     size = 150_000
     text = pa.array([" ".join(f"w{i}" for i in range(size))], pa.large_string())
-    found = list(count_phrases(text, pa.array(["en"]), np.ones(1 << 10, np.uint8), step=1, shards=3, longest=2))
+    since = np.ones(1 << 10, np.uint8)
+    total, *found = count_phrases(possible_phrases(text, pa.array(["en"]), since, longest=2), since, longest=2)
+    assert total.to_pylist() == [{"lang": "en", "words": 0, "phrase": "", "n": size}]
     assert max(len(batch) for batch in found) <= 1 << 16
     rows = pa.Table.from_batches(found).to_pydict()
     pairs = [f"w{i} w{i + 1}" for i in range(size - 1)]
