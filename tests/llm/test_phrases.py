@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from conftest import assert_same_rows, duck
 
-from hrlake.llm.phrases import COLLOCATIONS_SQL, collocations, count_phrases, frequent_phrases, possible_phrases
+from hrlake.llm.phrases import COLLOCATIONS_SQL, add_up, collocations, count_phrases, frequent_phrases, possible_phrases
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -68,3 +68,20 @@ def test_many_phrases_are_spelled_out_in_small_batches():
     pairs = [f"w{i} w{i + 1}" for i in range(size - 1)]
     assert rows["phrase"] == [f"w{i}" for i in range(size)] + pairs
     assert set(rows["n"]) == {1}
+
+
+@pytest.mark.parametrize("most", [1 << 19, 40, 3])
+def test_a_task_sends_a_phrase_once_for_all_its_slices(most):
+    since = np.ones(1 << 10, np.uint8)
+    texts = ["a b a b", "b a\nc", *(f"a b x{i}" for i in range(30))]
+    slices = [list(count_phrases(possible_phrases(pa.array([t], pa.large_string()), pa.array(["en"]), since, 2), since, 2)) for t in texts]
+    batches = [batch for some in slices for batch in some]
+    want, got = Counter(), Counter()
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        want[row["lang"], row["words"], row["phrase"]] += row["n"]
+    sent = [row for batch in add_up(iter(batches), most) for row in batch.to_pylist()]
+    for row in sent:
+        got[row["lang"], row["words"], row["phrase"]] += row["n"]
+    assert got == want
+    if most > len(want):
+        assert len(sent) == len(want)
