@@ -9,7 +9,7 @@ seed and ``as_of`` whatever the partitioning, and a retried task writes the
 same rows.
 
 Row generation is per-row array work (``array_repeat``/``posexplode``,
-``sequence``, ``array_sort``), which needs no shuffle. Surrogate keys come from
+``sequence``, ``sort_array``), which needs no shuffle. Surrogate keys come from
 ``dense_number`` rather than a single-task window.
 """
 
@@ -199,20 +199,11 @@ def build_survey_responses(
 # ------------------------------------------------------------------ reviewers
 
 
-def assign_reviewers(
-    employees: DataFrame, allow_self: bool = True, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """A reviewer per employee: a random strictly more senior colleague in the
-    same department, else any colleague (itself only when ``allow_self``).
-
-    Colleagues are numbered inside their department by job_level descending
-    (NULL last), then id. An employee's seniors are then exactly positions
-    1..s, s being the number of colleagues on strictly higher levels, so the
-    pick is a position and one equi-join on (department, position) resolves it;
-    no candidate pairs are ever listed.
-    """
-    emp = employees.select("employee_id", "department_id", "job_level")
-    staffed = emp.where(F.col("department_id").isNotNull())
+def department_positions(employees: DataFrame) -> DataFrame:
+    """The position ``_pos`` of each employee in its department, by job_level
+    descending (NULL last), then id; with the number of colleagues on strictly
+    higher levels, ``_s``, and of all in the department, ``_n``."""
+    staffed = employees.select("employee_id", "department_id", "job_level").where(F.col("department_id").isNotNull())
     order = [F.col("department_id"), F.col("job_level").desc_nulls_last(), F.col("employee_id")]
     numbered = dense_number(staffed, order, "_g")
     dept = numbered.groupBy("department_id").agg(
@@ -228,7 +219,7 @@ def assign_reviewers(
     seniors = levels.select(
         "department_id", "job_level", F.coalesce(F.sum("_c").over(higher), F.lit(0)).alias("_s")
     )
-    placed = (
+    return (
         numbered.join(bounded_broadcast(dept), "department_id")
         .join(bounded_broadcast(seniors), ["department_id", "job_level"], "left")
         .select(
@@ -239,6 +230,24 @@ def assign_reviewers(
             F.coalesce(F.col("_s"), F.lit(0)).alias("_s"),
         )
     )
+
+
+def assign_reviewers(
+    employees: DataFrame,
+    allow_self: bool = True,
+    seed: int = DEFAULT_SEED,
+    positions: DataFrame | None = None,
+) -> DataFrame:
+    """A reviewer per employee: a random strictly more senior colleague in the
+    same department, else any colleague (itself only when ``allow_self``).
+
+    Colleagues are numbered inside their department by ``department_positions``,
+    which may be passed when it is stored. An employee's seniors are then exactly
+    positions 1..s, s being the number of colleagues on strictly higher levels, so
+    the pick is a position and one equi-join on (department, position) resolves it;
+    no candidate pairs are ever listed.
+    """
+    placed = department_positions(employees) if positions is None else positions
     h = draw(seed, "reviewer_self" if allow_self else "reviewer_other", "employee_id")
     s, n, pos = F.col("_s"), F.col("_n"), F.col("_pos")
     j = 1 + F.pmod(h, n - 1)
@@ -254,7 +263,7 @@ def assign_reviewers(
     picked = wanted.join(lookup, ["department_id", "_target"], "left").select(
         "employee_id", "reviewer_id"
     )
-    unstaffed = emp.where(F.col("department_id").isNull()).select(
+    unstaffed = employees.where(F.col("department_id").isNull()).select(
         "employee_id", F.lit(None).cast("long").alias("reviewer_id")
     )
     return picked.unionByName(unstaffed)
@@ -268,6 +277,7 @@ def build_baseline_reviews(
     employees: DataFrame,
     as_of: str = DEFAULT_AS_OF,
     seed: int = DEFAULT_SEED,
+    positions: DataFrame | None = None,
 ) -> DataFrame:
     """One review per known valid extract row dated ``as_of``, scored with the
     extract's PerformanceRating, reviewed by a senior colleague."""
@@ -275,7 +285,7 @@ def build_baseline_reviews(
     rows = _known(valid, employees).select(
         F.col("EmployeeNumber").alias("employee_id"), F.col("PerformanceRating").alias("score")
     )
-    reviewers = assign_reviewers(employees, allow_self=True, seed=seed)
+    reviewers = assign_reviewers(employees, allow_self=True, seed=seed, positions=positions)
     out = rows.join(reviewers, "employee_id", "left").select(
         "employee_id",
         "reviewer_id",
@@ -322,12 +332,12 @@ def sample_review_months(
     )
     if as_written:
         kept = F.filter(
-            F.array_sort(keyed),
+            F.sort_array(keyed),
             lambda x, i: i < 2 + pick(seed, "months_kept_row", 3, F.col("employee_id"), x["m"]),
         )
     else:
         k = (2 + pick(seed, "months_kept", 3, "employee_id")).cast("int")
-        kept = F.slice(F.array_sort(keyed), 1, k)
+        kept = F.slice(F.sort_array(keyed), 1, k)
     return employees.select("employee_id", F.explode(kept).alias("_k")).select(
         "employee_id", F.col("_k.m").alias("month_start")
     )
@@ -339,6 +349,7 @@ def append_review_history(
     as_of: str = DEFAULT_AS_OF,
     seed: int = DEFAULT_SEED,
     months_back: int = 18,
+    positions: DataFrame | None = None,
 ) -> DataFrame:
     """Generated reviews for sampled months in which the employee has none.
 
@@ -353,7 +364,7 @@ def append_review_history(
         .distinct()
     )
     todo = sampled.join(have, ["employee_id", "month_start"], "left_anti")
-    reviewers = assign_reviewers(employees, allow_self=False, seed=seed)
+    reviewers = assign_reviewers(employees, allow_self=False, seed=seed, positions=positions)
     keys = ("employee_id", "month_start")
     rows = todo.join(reviewers, "employee_id", "left").select(
         "employee_id",

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hrlake.model import FOREIGN_KEYS, MAX_LENGTHS, NOT_NULL, PRIMARY_KEYS, TABLES, UNIQUE
@@ -73,26 +73,32 @@ def _foreign_key_violations(hr: HR) -> DataFrame:
     counted before it meets the referenced keys, so a value that most rows hold
     crosses the network once from each task.
     """
+    # Keys and referenced tables go by number: long texts that are all alike make grouping and sorting slow.
+    rules, refs = list(FOREIGN_KEYS), list(dict.fromkeys(FOREIGN_KEYS.values()))
     counted, keys = [], []
-    for table in dict.fromkeys(table for table, _ in FOREIGN_KEYS):
+    for table in dict.fromkeys(table for table, _ in rules):
         references = [
-            F.struct(F.lit(table).alias("table"), F.lit(col).alias("column"), F.lit(ref).alias("ref"), F.col(col).alias("value"))
-            for (of, col), (ref, _) in FOREIGN_KEYS.items()
+            F.struct(F.lit(i).alias("rule"), F.lit(refs.index(FOREIGN_KEYS[of, col])).alias("ref"), F.col(col).alias("value"))
+            for i, (of, col) in enumerate(rules)
             if of == table
         ]
         values = hr.table(table).select(F.inline(F.array(*references))).where("value is not null")
-        counted.append(values.groupBy("table", "column", "ref", "value").agg(F.count(F.lit(1)).alias("n")))
-        # A foreign key without any value has no violations.
-        none = [f"('{table}', '{col}', '{ref}', cast(null as bigint), 0L)" for (of, col), (ref, _) in FOREIGN_KEYS.items() if of == table]
-        counted.append(hr.spark.sql(f"SELECT * FROM VALUES {', '.join(none)} AS t(`table`, `column`, ref, value, n)"))
-    for ref, key in dict.fromkeys(FOREIGN_KEYS.values()):
-        keys.append(hr.table(ref).select(F.lit(ref).alias("ref"), F.col(key).alias("value")).distinct().withColumn("known", F.lit(True)))
+        counted.append(values.groupBy("rule", "ref", "value").agg(F.count(F.lit(1)).alias("n")))
+    # A foreign key without any value has no violations.
+    none = [f"({i}, {refs.index(ref)}, cast(null as bigint), 0L)" for i, ref in enumerate(FOREIGN_KEYS.values())]
+    counted.append(hr.spark.sql(f"SELECT * FROM VALUES {', '.join(none)} AS t(rule, ref, value, n)"))
+    for i, (ref, key) in enumerate(refs):
+        keys.append(hr.table(ref).select(F.lit(i).alias("ref"), F.col(key).alias("value")).distinct().withColumn("known", F.lit(True)))
+
+    def named(part: int) -> Column:
+        return F.element_at(F.array(*[F.lit(rule[part]) for rule in rules]), F.col("rule") + 1)
+
     return (
         reduce(DataFrame.union, counted)
-        .join(reduce(DataFrame.union, keys), ["ref", "value"], "left")
-        .groupBy("table", "column")
+        .join(reduce(DataFrame.union, keys), ["value", "ref"], "left")
+        .groupBy("rule")
         .agg(F.sum(F.when(F.col("known").isNull(), F.col("n")).otherwise(0)).cast("long").alias("violations"))
-        .select("table", "column", F.lit("foreign_key").alias("rule"), "violations")
+        .select(named(0).alias("table"), named(1).alias("column"), F.lit("foreign_key").alias("rule"), "violations")
     )
 
 

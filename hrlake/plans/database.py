@@ -100,13 +100,18 @@ def build_hr_database(
             "stage_employees_unnamed", lambda: build.build_employees(valid, departments, job_roles)
         ),
     )
+
+    def positions() -> DataFrame:
+        return snap.step("stage_department_positions", lambda: build.department_positions(staff))
+
     *_, named = together(
         lambda: snap.step(
             "survey_responses",
             lambda: build.build_survey_responses(valid, staff, surveys, as_of, seed),
         ),
         lambda: snap.step(
-            "stage_baseline_reviews", lambda: build.build_baseline_reviews(valid, staff, as_of, seed)
+            "stage_baseline_reviews",
+            lambda: build.build_baseline_reviews(valid, staff, as_of, seed, positions()),
         ),
         lambda: snap.step(
             "employee_training", lambda: build.expand_training(valid, staff, programs, as_of, seed)
@@ -122,7 +127,8 @@ def build_hr_database(
     # stop at any point gives every review the same id.
     baseline = snap.read("stage_baseline_reviews")
     history = snap.step(
-        "stage_review_history", lambda: build.append_review_history(employees, baseline, as_of, seed)
+        "stage_review_history",
+        lambda: build.append_review_history(employees, baseline, as_of, seed, positions=positions()),
     )
     snap.step("performance_reviews", lambda: append_rows(baseline, history, "performance_reviews"))
 

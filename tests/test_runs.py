@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from hrlake import jobs
 from hrlake.model import TABLES
+from hrlake.operators import build
 from hrlake.operators import features as feat
+from hrlake.operators.numbering import dense_number
 from hrlake.plans import analysis
 from hrlake.plans.database import build_hr_database
 from hrlake.sources import csv_export, snapshot
@@ -57,6 +59,21 @@ def test_database_build_rules_and_rerun(spark, request, which, tmp_path):
     assert again == first
 
 
+def test_a_build_numbers_the_colleagues_of_a_department_once(spark, sf0001, tmp_path, monkeypatch):
+    numbered = []
+
+    def number(df, order, id_col, *args, **kwargs):
+        numbered.append(id_col)
+        return dense_number(df, order, id_col, *args, **kwargs)
+
+    monkeypatch.setattr(build, "dense_number", number)
+    build_hr_database(spark, read_extract(spark, sf0001), str(tmp_path), "2026-12-31", 42)
+    assert numbered.count("_g") == 1
+    staff = HR.at(spark, str(tmp_path)).employees
+    reviews = spark.read.parquet(str(tmp_path / "stage_review_history.parquet")).select("employee_id", "reviewer_id").distinct()
+    assert_same_rows(reviews.collect(), build.assign_reviewers(staff, allow_self=False, seed=42).collect())
+
+
 @pytest.mark.parametrize(
     "name, sql",
     [
